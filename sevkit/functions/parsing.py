@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma outside double quotes: followed by an even number of quote characters.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands in for a comma inside double quotes while a line is split.
+QUOTED_COMMA = "\u0001"
 # Unicode white space at either end (so a no-break space pads like a space).
 EDGE_SPACE = r"(?U)^\s+|\s+$"
 BLANK = r"(?U)^\s*$"
@@ -30,11 +30,18 @@ def is_blank(text: Column) -> Column:
 
 
 def split_fields(text: Column, unquote: bool = False) -> Column:
-    """Split on commas outside double quotes (a plain split when the line has no
-    quote, which keeps the common path cheap). Trailing empty fields are kept."""
-    fields = F.when(text.contains('"'), F.split(text, COMMA_OUTSIDE_QUOTES, -1)).otherwise(
-        F.split(text, ",", -1)
+    """Split on commas outside double quotes, reading left to right: each quote
+    character toggles between outside and inside. Commas inside quotes are masked,
+    the line is split, and the masks are restored. Lines without a quote take a
+    plain split, which keeps the common path cheap. Trailing empty fields are kept."""
+    pieces = F.split(text, '"', -1)
+    masked = F.transform(
+        pieces, lambda p, i: F.when(i % 2 == 1, F.regexp_replace(p, ",", QUOTED_COMMA)).otherwise(p)
     )
+    quoted = F.transform(
+        F.split(F.array_join(masked, '"'), ",", -1), lambda f: F.regexp_replace(f, QUOTED_COMMA, ",")
+    )
+    fields = F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
     if unquote:
         fields = F.transform(fields, lambda f: F.regexp_replace(f, '"', ""))
     return fields

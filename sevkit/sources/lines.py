@@ -31,7 +31,7 @@ KIND_BLANK, KIND_HEADER, KIND_VALID, KIND_REJECTED = "blank", "header", "valid",
 
 
 def _field(i: int) -> Column:
-    return trim_space(F.try_element_at(F.col("_fields"), i + 1))
+    return trim_space(F.try_element_at(F.col("_fields"), F.lit(i + 1)))
 
 
 def classify_labeled_lines(lines: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def classify_labeled_lines(lines: DataFrame) -> DataFrame:
     bad_number, bad_class. Valid lines get typed value columns."""
     staged = lines.withColumn("_text", strip_cr("line")).withColumn("_fields", split_fields(F.col("_text")))
     n_fields = F.size("_fields")
-    first = trim_space(F.try_element_at(F.col("_fields"), 1))
+    first = trim_space(F.try_element_at(F.col("_fields"), F.lit(1)))
     numbers_ok = F.lit(True)
     for i in range(1, 7):
         numbers_ok = numbers_ok & is_signed_decimal(_field(i))
@@ -149,11 +149,11 @@ def classify_blind_lines(lines: DataFrame) -> DataFrame:
     id_text = _field(0)
     systolic, diastolic = at(1, None), at(2, None)
     qpa, pulse, resp = at(3, 1), at(4, 2), at(5, 3)
-    sev_raw = F.when(full, F.try_element_at(F.col("_fields"), 7)).otherwise(F.try_element_at(F.col("_fields"), 5))
+    sev_raw = F.when(full, F.try_element_at(F.col("_fields"), F.lit(7))).otherwise(F.try_element_at(F.col("_fields"), F.lit(5)))
     feats_ok = is_signed_decimal(qpa) & is_signed_decimal(pulse) & is_signed_decimal(resp)
     feats_ok = feats_ok & F.when(full, is_signed_decimal(systolic) & is_signed_decimal(diastolic)).otherwise(F.lit(True))
     id_ok = is_ascii_digits(id_text) & id_text.try_cast("bigint").isNotNull()
-    first = trim_space(F.try_element_at(F.col("_fields"), 1))
+    first = trim_space(F.try_element_at(F.col("_fields"), F.lit(1)))
     reason = (
         F.when(F.col("_layout").isNull(), F.lit("field_count"))
         .when(~id_ok, F.lit("bad_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -24,8 +25,10 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
         s = out[c]
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
-        elif s.dtype == object and len(s) and isinstance(s.dropna().iloc[0] if s.notna().any() else None, (list, np.ndarray)):
-            out[c] = s.map(lambda v: None if v is None else tuple(np.asarray(v).tolist()))
+        elif s.dtype == object and any(isinstance(v, datetime.date) for v in s):
+            out[c] = pd.to_datetime(s)
+        elif s.dtype == object and any(isinstance(v, (list, tuple, np.ndarray)) for v in s):
+            out[c] = s.map(lambda v: tuple(np.asarray(v).tolist()) if isinstance(v, (list, tuple, np.ndarray)) else None)
     return out
 
 
