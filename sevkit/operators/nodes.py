@@ -301,3 +301,30 @@ def cost_complexity_prune(tree: pd.DataFrame, alpha: float) -> pd.DataFrame:
 
     collect(root)
     return pd.DataFrame(kept, columns=["node_id", "is_leaf"])
+
+
+def best_first_cap(tree: pd.DataFrame, max_leaves: int) -> set[int]:
+    """Node ids kept when the tree is grown best-first up to ``max_leaves`` leaves:
+    starting from the root, the frontier node with the largest weighted impurity
+    decrease (weight / root weight * gain; ties to the smaller id) is expanded
+    while the leaf count is below the cap. Runs per tree on an executor."""
+    by_id = {int(r.node_id): r for r in tree.itertuples(index=False)}
+    root = min(by_id, key=lambda k: (by_id[k].depth, k))
+    w_root = float(by_id[root].weight) or 1.0
+
+    def splittable(k):
+        r = by_id[k]
+        return r.feature is not None and not pd.isna(r.feature) and int(r.left_id) in by_id and int(r.right_id) in by_id
+
+    kept = {root}
+    frontier = {root} if splittable(root) else set()
+    leaves = 1
+    while frontier and leaves < max_leaves:
+        k = max(frontier, key=lambda j: (float(by_id[j].weight) / w_root * float(by_id[j].gain), -j))
+        frontier.discard(k)
+        for child in (int(by_id[k].left_id), int(by_id[k].right_id)):
+            kept.add(child)
+            if splittable(child):
+                frontier.add(child)
+        leaves += 1
+    return kept
