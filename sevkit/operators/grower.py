@@ -13,6 +13,13 @@ shared checkpoint folder after each level, which bounds the lineage and lets
 the job survive lost executors. Zero-weight rows travel with the others, so
 validation rows come out scored by the finished trees with no separate pass.
 
+Once a node holds at most ``local_rows`` weighted rows, its rows leave the
+level-wise loop and its whole subtree is grown in one pandas task
+(``local_tree``), with the same rules. All such subtrees, from every level and
+every tree, are grown in a single ``applyInPandas`` pass at the end, so deep
+trees cost a few jobs instead of a few jobs per level, while no task ever
+holds more than ``local_rows`` weighted rows of one node.
+
 Node ids are heap numbers: the root is 1 and node k has children 2k and 2k+1,
 so the path to any node is implicit in its id. That allows depths up to 62.
 """
@@ -26,11 +33,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sevkit import FEATURES
+from sevkit.operators import local_tree
 from sevkit.operators.splits import EPS_ENTROPY, SplitSpec, best_splits, class_sums, value_edges_for
-from sevkit.session import cut_lineage
+from sevkit.session import cut_lineage, ship_package
 
 MAX_HEAP_DEPTH = 62
 MAX_CLASSES = 10_000
+LOCAL_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -97,9 +106,15 @@ def grow(
     id_col: str = "id",
     weight: str = "w",
     value_buckets: bool | None = None,
+    local_rows: int | None = LOCAL_ROWS,
 ) -> GrownTrees:
     """Grow one tree per distinct ``key`` over ``rows`` (key, id, features,
-    target or label, w). Returns the node table and every row's leaf."""
+    target or label, w). Returns the node table and every row's leaf.
+
+    Nodes with at most ``local_rows`` weighted rows are finished in one task
+    each (None or 0 keeps every level distributed). Per-node feature draws are
+    only done level-wise, so configurations with ``features_per_node`` below the
+    feature count always grow level by level."""
     features = list(config.features)
     regression = config.task == "regression"
     y_col = target if regression else label
@@ -140,12 +155,27 @@ def grow(
         feature_seed=config.feature_seed,
     )
 
-    active = cut_lineage(base.withColumn("node", F.lit(1).cast("long")))
+    draws = config.features_per_node is not None and config.features_per_node < len(features)
+    local = bool(local_rows) and not draws
+    local_pieces: list[DataFrame] = []
+    start = base.withColumn("node", F.lit(1).cast("long"))
     roots = None
+    if local:
+        key_totals = weighted.groupBy("key").agg(F.sum("w").alias("_root_n"))
+        start = start.join(key_totals, "key", "left").withColumn("_root_n", F.coalesce("_root_n", F.lit(0)))
+        local_pieces.append(
+            start.filter(F.col("_root_n") <= F.lit(local_rows)).withColumn("depth", F.lit(0))
+        )
+        start = start.filter(F.col("_root_n") > F.lit(local_rows))
+        roots = cut_lineage(key_totals)
+        start = start.drop("_root_n")
+    active = cut_lineage(start)
     node_pieces: list[DataFrame] = []
     leaf_pieces: list[DataFrame] = []
     depth = 0
     while True:
+        if local and active.isEmpty():
+            break
         w = F.col("w")
         pos = F.col("w") > 0
         if regression:
@@ -161,6 +191,7 @@ def grow(
         stats = active.groupBy("key", "node").agg(*stat_aggs).filter(F.col("_n") > 0)
         if roots is None:
             roots = cut_lineage(stats.select("key", F.col("_n").alias("_root_n")))
+
         may_split = config.max_depth is None or depth < config.max_depth
         if may_split:
             best = best_splits(
@@ -221,11 +252,14 @@ def grow(
             F.when(splits_here, F.col("gain")).alias("gain"),
             prediction.alias("prediction"),
             class_weights.alias("class_weights"),
+            F.when(splits_here, F.col("left_rows")).alias("_lrows"),
+            F.when(splits_here, F.col("right_rows")).alias("_rrows"),
         )
         level = cut_lineage(record)
-        node_pieces.append(level.drop("fpos"))
+        node_pieces.append(level.drop("fpos", "_lrows", "_rrows"))
         splits = level.filter(F.col("fpos").isNotNull()).select(
-            "key", F.col("node_id").alias("node"), F.col("fpos").alias("_fpos"), F.col("threshold").alias("_thr")
+            "key", F.col("node_id").alias("node"), F.col("fpos").alias("_fpos"), F.col("threshold").alias("_thr"),
+            "_lrows", "_rrows",
         )
         n_split = splits.count()
         routed = active.join(splits, ["key", "node"], "left")
@@ -237,16 +271,59 @@ def grow(
         if depth + 1 > MAX_HEAP_DEPTH:
             raise ValueError(f"tree deeper than {MAX_HEAP_DEPTH} levels; set max_depth")
         value = _feature_value(features, F.col("_fpos"))
-        child = F.col("node") * 2 + F.when(value <= F.col("_thr"), F.lit(0)).otherwise(F.lit(1))
-        active = cut_lineage(
-            routed.filter(F.col("_fpos").isNotNull()).withColumn("node", child).drop("_fpos", "_thr")
-        )
+        go_left = value <= F.col("_thr")
+        child = F.col("node") * 2 + F.when(go_left, F.lit(0)).otherwise(F.lit(1))
+        moved = routed.filter(F.col("_fpos").isNotNull()).withColumn("node", child)
+        if local:
+            # The split search already counted each side: small children leave the loop.
+            child_rows = F.when(go_left, F.col("_lrows")).otherwise(F.col("_rrows"))
+            moved = moved.withColumn("_small", child_rows <= F.lit(local_rows))
+            local_pieces.append(
+                moved.filter("_small").join(roots, "key").withColumn("depth", F.lit(depth + 1))
+                .drop("_fpos", "_thr", "_lrows", "_rrows", "_small")
+            )
+            moved = moved.filter(~F.col("_small")).drop("_small")
+        active = cut_lineage(moved.drop("_fpos", "_thr", "_lrows", "_rrows"))
         depth += 1
 
-    nodes_all = node_pieces[0]
+    if local_pieces:
+        finished = _finish_locally(local_pieces, config, features, regression, classes, center)
+        node_pieces.append(finished.filter(F.col("kind") == "node"))
+        leaf_pieces.append(finished.filter(F.col("kind") == "leaf").select("key", "id", "w", "node_id"))
+    node_cols = ["key", "node_id", "depth", "feature", "threshold", "left_id", "right_id", "n", "weight",
+                 "impurity", "gain", "prediction", "class_weights"]
+    nodes_all = node_pieces[0].select(*node_cols)
     for p in node_pieces[1:]:
-        nodes_all = nodes_all.unionByName(p)
+        nodes_all = nodes_all.unionByName(p.select(*node_cols))
     leaves_all = leaf_pieces[0]
     for p in leaf_pieces[1:]:
         leaves_all = leaves_all.unionByName(p)
     return GrownTrees(nodes=nodes_all, leaves=leaves_all, classes=classes)
+
+
+def _finish_locally(pieces, config: TreeConfig, features, regression: bool, classes, center: float) -> DataFrame:
+    """Grow every small subtree in one pass: one pandas group per (key, node)."""
+    target = "y" if regression else "label"
+    cols = ["key", "node", "depth", "_root_n", "id", *features, target, "w"]
+    rows = pieces[0].select(*cols)
+    for p in pieces[1:]:
+        rows = rows.unionByName(p.select(*cols))
+    rows = rows.withColumnRenamed("_root_n", "root_n")
+    schema, columns = local_tree.subtree_schema(
+        rows.schema["key"].dataType.simpleString(), rows.schema["id"].dataType.simpleString()
+    )
+    params = {
+        "features": list(features), "regression": regression, "classes": list(classes),
+        "criterion": config.criterion, "max_depth": config.max_depth, "min_split": config.min_split,
+        "min_leaf": config.min_leaf, "digits": config.digits, "threshold": config.threshold,
+        "min_weighted_decrease": config.min_weighted_decrease, "center": center,
+        "max_heap_depth": MAX_HEAP_DEPTH, "columns": columns,
+    }
+
+    def run(pdf):
+        from sevkit.operators.local_tree import grow_subtrees
+
+        return grow_subtrees(pdf, params)
+
+    ship_package(rows.sparkSession)
+    return cut_lineage(rows.groupBy("key", "node").applyInPandas(run, schema))
