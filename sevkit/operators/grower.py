@@ -112,9 +112,9 @@ def grow(
     target or label, w). Returns the node table and every row's leaf.
 
     Nodes with at most ``local_rows`` weighted rows are finished in one task
-    each (None or 0 keeps every level distributed). Per-node feature draws are
-    only done level-wise, so configurations with ``features_per_node`` below the
-    feature count always grow level by level."""
+    each (None or 0 keeps every level distributed). Configurations with
+    ``features_per_node`` below the feature count draw the features of a node
+    with the same seeded hash in both places."""
     features = list(config.features)
     regression = config.task == "regression"
     y_col = target if regression else label
@@ -156,7 +156,9 @@ def grow(
     )
 
     draws = config.features_per_node is not None and config.features_per_node < len(features)
-    local = bool(local_rows) and not draws
+    key_fmt = {"int": "<i", "bigint": "<q"}.get(base.schema["key"].dataType.simpleString())
+    local = bool(local_rows) and (not draws or key_fmt is not None)
+    draw = {"m": config.features_per_node, "seed": config.feature_seed, "key_fmt": key_fmt} if draws else None
     local_pieces: list[DataFrame] = []
     start = base.withColumn("node", F.lit(1).cast("long"))
     roots = None
@@ -287,7 +289,7 @@ def grow(
         depth += 1
 
     if local_pieces:
-        finished = _finish_locally(local_pieces, config, features, regression, classes, center)
+        finished = _finish_locally(local_pieces, config, features, regression, classes, center, draw)
         node_pieces.append(finished.filter(F.col("kind") == "node"))
         leaf_pieces.append(finished.filter(F.col("kind") == "leaf").select("key", "id", "w", "node_id"))
     node_cols = ["key", "node_id", "depth", "feature", "threshold", "left_id", "right_id", "n", "weight",
@@ -301,7 +303,8 @@ def grow(
     return GrownTrees(nodes=nodes_all, leaves=leaves_all, classes=classes)
 
 
-def _finish_locally(pieces, config: TreeConfig, features, regression: bool, classes, center: float) -> DataFrame:
+def _finish_locally(pieces, config: TreeConfig, features, regression: bool, classes, center: float,
+                    draw: dict | None) -> DataFrame:
     """Grow every small subtree in one pass: one pandas group per (key, node)."""
     target = "y" if regression else "label"
     cols = ["key", "node", "depth", "_root_n", "id", *features, target, "w"]
@@ -317,7 +320,7 @@ def _finish_locally(pieces, config: TreeConfig, features, regression: bool, clas
         "criterion": config.criterion, "max_depth": config.max_depth, "min_split": config.min_split,
         "min_leaf": config.min_leaf, "digits": config.digits, "threshold": config.threshold,
         "min_weighted_decrease": config.min_weighted_decrease, "center": center,
-        "max_heap_depth": MAX_HEAP_DEPTH, "columns": columns,
+        "max_heap_depth": MAX_HEAP_DEPTH, "columns": columns, "draw": draw,
     }
 
     def run(pdf):

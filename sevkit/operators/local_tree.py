@@ -17,11 +17,40 @@ rows come out with the leaf they reach.
 from __future__ import annotations
 
 import math
+import struct
 
 import numpy as np
 import pandas as pd
 
 EPS_ENTROPY = 1e-10
+SPARK_HASH_SEED = 42
+
+
+def _spark_xxhash64(parts) -> int:
+    """Spark's ``xxhash64`` of (format, value) parts: XXH64 of each value's
+    little-endian bytes, each seeded with the previous hash, starting at 42."""
+    import xxhash
+
+    h = SPARK_HASH_SEED
+    for fmt, v in parts:
+        h = xxhash.xxh64_intdigest(struct.pack(fmt, v), seed=h)
+    return h - (1 << 64) if h >= (1 << 63) else h
+
+
+def drawn_features(draw: dict, key, node: int, n_features: int) -> list[int]:
+    """The features a node may split on: the same seeded per-node draw as the
+    level-wise search (``splits.draw_features``): feature i is drawn when fewer
+    than m features hash lower than it."""
+    hashes = [
+        _spark_xxhash64([("<i", draw["seed"]), (draw["key_fmt"], key), ("<q", node), ("<i", i)])
+        for i in range(n_features)
+    ]
+    out = []
+    for i in range(n_features):
+        below = sum(1 for j in range(n_features) if j != i and (hashes[j] < hashes[i] or (hashes[j] == hashes[i] and j < i)))
+        if below < draw["m"]:
+            out.append(i)
+    return out
 
 
 def _impurity_cls(counts: np.ndarray, n: float, criterion: str) -> float:
@@ -34,13 +63,13 @@ def _impurity_cls(counts: np.ndarray, n: float, criterion: str) -> float:
     return float(1.0 - (p * p).sum())
 
 
-def _best_split(x, y, w, onehot, params):
+def _best_split(x, y, w, onehot, params, candidates):
     """(fpos, threshold, left_n, right_n, gain, gain_r) or None for one node."""
     regression = params["regression"]
     min_leaf = params["min_leaf"]
     digits = params["digits"]
     best = None
-    for f in range(x.shape[1]):
+    for f in candidates:
         order = np.argsort(x[:, f], kind="stable")
         xs = x[order, f]
         ws = w[order]
@@ -143,8 +172,12 @@ def grow_subtrees(pdf: pd.DataFrame, params: dict) -> pd.DataFrame:
         split = None
         if may_split and n >= params["min_split"] and not constant:
             keep = idx[pos]
+            candidates = (
+                drawn_features(params["draw"], key, node, len(features)) if params.get("draw")
+                else range(len(features))
+            )
             split = _best_split(x[keep], None if y is None else y[keep], w[keep],
-                                None if onehot is None else onehot[keep], params)
+                                None if onehot is None else onehot[keep], params, candidates)
             if split is not None and (n / root_n) * split[4] < params["min_weighted_decrease"]:
                 split = None
         if split is None:
