@@ -51,14 +51,15 @@ def collect_trees(nodes: DataFrame, max_nodes: int = MAX_COMPILED_NODES) -> dict
     return trees
 
 
-def _walk(tree: dict[int, dict], node_id: int, leaf, split, depth: int = 0):
-    node = tree.get(node_id)
+def _walk(tree: dict[int, dict], node_id, leaf, split, missing, depth: int = 0):
+    node = tree.get(node_id) if node_id is not None else None
     if node is None:
-        raise ValueError(f"node {node_id} is referenced but missing")
+        # A child the table does not hold (a broken model): no answer for the row.
+        return missing()
     if node["feature"] is None or depth > 4096:
         return leaf(node)
-    left = _walk(tree, node["left_id"], leaf, split, depth + 1)
-    right = _walk(tree, node["right_id"], leaf, split, depth + 1)
+    left = _walk(tree, node["left_id"], leaf, split, missing, depth + 1)
+    right = _walk(tree, node["right_id"], leaf, split, missing, depth + 1)
     return split(node, left, right)
 
 
@@ -73,6 +74,7 @@ def tree_prediction(tree: dict[int, dict], root: int = 0) -> Column:
         root,
         lambda n: F.lit(float(n["prediction"])),
         lambda n, l, r: F.when(_go_left(n), l).otherwise(r),
+        lambda: F.lit(None).cast("double"),
     )
 
 
@@ -83,6 +85,7 @@ def tree_leaf(tree: dict[int, dict], root: int = 0) -> Column:
         root,
         lambda n: F.lit(int(n["node_id"])),
         lambda n, l, r: F.when(_go_left(n), l).otherwise(r),
+        lambda: F.lit(None).cast("bigint"),
     )
 
 
@@ -93,6 +96,7 @@ def tree_path(tree: dict[int, dict], root: int = 0) -> Column:
         root,
         lambda n: F.array(F.lit(int(n["node_id"]))),
         lambda n, l, r: F.concat(F.array(F.lit(int(n["node_id"]))), F.when(_go_left(n), l).otherwise(r)),
+        lambda: F.array().cast("array<bigint>"),
     )
 
 
@@ -106,12 +110,12 @@ def root_of(tree: dict[int, dict]) -> int:
 
 
 def forest_mean(trees: dict[int, dict[int, dict]]) -> tuple[Column, int]:
-    """Unweighted mean of the tree predictions, and the number of trees."""
-    preds = [tree_prediction(t, root_of(t)) for _, t in sorted(trees.items())]
-    total = preds[0]
-    for p in preds[1:]:
-        total = total + p
-    return total / F.lit(len(preds)), len(preds)
+    """Unweighted mean of the tree predictions (trees that give no answer, from a
+    broken node table, are left out), and the number of trees."""
+    preds = F.filter(F.array(*[tree_prediction(t, root_of(t)) for _, t in sorted(trees.items())]),
+                     lambda p: p.isNotNull())
+    total = F.aggregate(preds, F.lit(0.0), lambda acc, p: acc + p)
+    return F.when(F.size(preds) > 0, total / F.size(preds)), len(trees)
 
 
 def hard_vote(votes: Column) -> Column:
@@ -132,7 +136,7 @@ def hard_vote(votes: Column) -> Column:
 
 def forest_vote(trees: dict[int, dict[int, dict]]) -> Column:
     votes = F.array(*[tree_prediction(t, root_of(t)).cast("int") for _, t in sorted(trees.items())])
-    return hard_vote(votes)
+    return hard_vote(F.filter(votes, lambda v: v.isNotNull()))
 
 
 def importances(

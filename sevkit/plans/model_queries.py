@@ -205,7 +205,8 @@ def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 # The same results in DuckDB SQL over views named like the tables. Routing is a
 # recursive walk: every (row, model, tree, node) on a row's path, starting at
 # node 0, going left when the feature value is <= threshold, else right (also
-# when the value is null), until a node without a feature.
+# when the value is null), until a node without a feature. A path that reaches a
+# child the table does not hold ends there with a null prediction.
 
 _VALUE_SQL = "CASE n.feature WHEN 'qpa' THEN w.qpa WHEN 'pulse' THEN w.pulse WHEN 'resp' THEN w.resp END"
 
@@ -228,8 +229,8 @@ walk AS (
   WHERE n.feature IS NOT NULL),
 leaf AS (
   SELECT w.id, w.model_name, w.tree_id, n.node_id, n.prediction
-  FROM walk w JOIN nodes_ n ON n.model_name = w.model_name AND n.tree_id = w.tree_id AND n.node_id = w.node_id
-  WHERE n.feature IS NULL)"""
+  FROM walk w LEFT JOIN nodes_ n ON n.model_name = w.model_name AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.node_id IS NULL OR n.feature IS NULL)"""
 
 
 _SINGLE_TREES = "model_name IN ('sev_tree_a', 'cls_tree_a', 'sev_stump_a') AND tree_id = 0"
@@ -241,9 +242,11 @@ FOREST_PREDICT_MEAN_SQL = f"""WITH RECURSIVE {route_sql("SELECT id, qpa, pulse,
 SELECT id, avg(prediction) AS prediction, CAST(count(*) AS INTEGER) AS trees FROM leaf GROUP BY id"""
 
 FOREST_PREDICT_VOTE_SQL = f"""WITH RECURSIVE {route_sql("SELECT id, qpa, pulse, resp FROM vital_obs", "model_name = 'cls_forest_a'")},
-v AS (SELECT id, CAST(prediction AS INTEGER) AS cls, count(*) AS votes, min(tree_id) AS first_tree FROM leaf GROUP BY id, cls)
-SELECT id, cls AS prediction, CAST(votes AS INTEGER) AS votes
-FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY votes DESC, first_tree) AS rk FROM v) WHERE rk = 1"""
+v AS (SELECT id, CAST(prediction AS INTEGER) AS cls, count(*) AS votes, min(tree_id) AS first_tree
+      FROM leaf WHERE prediction IS NOT NULL GROUP BY id, cls),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY votes DESC, first_tree) AS rk FROM v)
+         WHERE rk = 1)
+SELECT o.id, best.cls AS prediction, CAST(best.votes AS INTEGER) AS votes FROM vital_obs o LEFT JOIN best USING (id)"""
 
 NODE_STATISTICS_SQL = f"""WITH RECURSIVE {route_sql(common.USABLE_SQL, "model_name IN ('sev_tree_a', 'cls_tree_a') AND tree_id = 0")},
 on_path AS (SELECT w.model_name, w.node_id, u.severity, u.label FROM walk w JOIN ({common.USABLE_SQL}) u USING (id)),
