@@ -63,8 +63,13 @@ def _walk(tree: dict[int, dict], node_id, leaf, split, missing, depth: int = 0):
     return split(node, left, right)
 
 
+def _num(v) -> Column:
+    return F.lit(None).cast("double") if v is None else F.lit(float(v))
+
+
 def _go_left(node: dict) -> Column:
-    return F.col(node["feature"]) <= F.lit(float(node["threshold"]))
+    # A null threshold compares as null, which sends the row right.
+    return F.col(node["feature"]) <= _num(node["threshold"])
 
 
 def tree_prediction(tree: dict[int, dict], root: int = 0) -> Column:
@@ -72,7 +77,7 @@ def tree_prediction(tree: dict[int, dict], root: int = 0) -> Column:
     return _walk(
         tree,
         root,
-        lambda n: F.lit(float(n["prediction"])),
+        lambda n: _num(n["prediction"]),
         lambda n, l, r: F.when(_go_left(n), l).otherwise(r),
         lambda: F.lit(None).cast("double"),
     )

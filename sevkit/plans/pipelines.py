@@ -178,8 +178,9 @@ def _forest_cv(spark: SparkSession, labeled: DataFrame, config: TreeConfig, n_tr
     rows = drawn.join(folds.select("id", *FEATURES, target), "id").select(
         "key", "id", *FEATURES, target, F.col("weight").alias("w"))
     held = folds.select(
-        (F.col("fold") * n_trees + F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))).alias("key"),
-        "id", *FEATURES, target).withColumn("w", F.lit(0).cast("long"))
+        "fold", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("_t"), "id", *FEATURES, target
+    ).select((F.col("fold") * n_trees + F.col("_t")).alias("key"), "id", *FEATURES, target).withColumn(
+        "w", F.lit(0).cast("long"))
     grown = grow(rows.unionByName(held), config)
     scored = grown.scored().filter(F.col("w") == 0).withColumn("fold", (F.col("key") / n_trees).cast("int"))
     truth = folds.select("id", target)

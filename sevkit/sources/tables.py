@@ -60,3 +60,40 @@ def usable_rows(obs: DataFrame, features: Sequence[str] = FEATURES, target: str
 def labeled_rows(obs: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Rows whose features are all non-null: what a classification fit can use."""
     return obs.filter(features_present(features))
+
+
+def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless 8-column labeled CSV files (id, systolic, diastolic, qpa, pulse,
+    resp, severity, label) with the explicit schema; a malformed row fails the
+    read, and a path without rows is an error."""
+    df = spark.read.schema(OBSERVATION_SCHEMA).option("header", False).option("mode", "FAILFAST").csv(path)
+    if df.isEmpty():
+        raise ValueError(f"no rows in {path!r}")
+    return df
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text files as a line table (line_id, file_name, line_no, arrived_at,
+    line) for the line parsers: line_no counts lines within a file in reading
+    order, arrived_at is the file's modification time."""
+    from pyspark.sql import Window
+
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+    )
+    # One window partition per file: a file is read by one task anyway.
+    per_file = Window.partitionBy("file_name").orderBy("line_id")
+    return raw.select("line_id", "file_name", F.row_number().over(per_file).cast("bigint").alias("line_no"),
+                      "arrived_at", "line")
+
+
+def read_blind_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless blind CSV files in either layout (7 fields, or 5 without the
+    pressures), the layout chosen per line by its field count; severity text is
+    cleaned of junk. One row per id (its first line)."""
+    from sevkit.sources.lines import ingest_blind
+
+    return ingest_blind(read_text_lines(spark, path))[0]

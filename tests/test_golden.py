@@ -208,3 +208,21 @@ def test_feature_draw_same_in_task_and_level_wise(spark):
     level_wise = sorted(tuple(r) for r in grow(df, cfg, local_rows=0).nodes.select(*cols).collect())
     in_task = sorted(tuple(r) for r in grow(df, cfg, local_rows=10_000).nodes.select(*cols).collect())
     assert level_wise == in_task
+
+
+def test_csv_readers(spark, tmp_path):
+    from sevkit.sources.tables import read_blind_csv, read_labeled_csv
+
+    # Made-up rows in the headerless layouts.
+    (tmp_path / "lab.csv").write_text("1,10,7,1.5,80,12,40,2\n2,11,7.5,-2,95,14,55.5,3\n")
+    (tmp_path / "blind_full.csv").write_text("5,9,6,1,80,12,40.5;\n6,9,6,1,90,12,n/a\n")
+    (tmp_path / "blind_red.csv").write_text('7,-1,120,18,"1,5"\n')
+    labeled = read_labeled_csv(spark, str(tmp_path / "lab.csv"))
+    assert [(r["id"], r["label"]) for r in labeled.orderBy("id").collect()] == [(1, 2), (2, 3)]
+    blind = read_blind_csv(spark, str(tmp_path / "blind_*.csv")).orderBy("id").collect()
+    assert [(r["id"], r["severity"], r["layout"]) for r in blind] == [
+        (5, 40.5, "full"), (6, None, "full"), (7, 15.0, "reduced")]
+    (tmp_path / "empty").mkdir()
+    (tmp_path / "empty" / "e.csv").write_text("")
+    with pytest.raises(ValueError):
+        read_labeled_csv(spark, str(tmp_path / "empty"))
