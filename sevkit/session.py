@@ -43,10 +43,11 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``sevkit`` importable in the Python workers (for pandas UDFs).
 
-    Zips the installed package once per SparkContext and adds it with
-    ``addPyFile``, so executors receive the same code as the driver."""
+    Zips the package's sources in memory once per SparkContext, writes the
+    archive to the shared checkpoint folder and adds it with ``addPyFile``, so
+    executors receive the same code as the driver."""
+    import io
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
@@ -54,13 +55,20 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    fd, archive = tempfile.mkstemp(prefix="sevkit-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    archive = f"{scratch_path(spark, 'code')}/sevkit.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(archive)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
     sc.addPyFile(archive)
     _SHIPPED.add(key)
