@@ -38,7 +38,7 @@ def stratified(
     return sampling.stratified_split(labeled(spark, data_dir), fraction, seed)
 
 
-# SQL pieces for reference queries over views named like the tables.
+# SQL pieces for the oracle queries over views named like the tables.
 USABLE_SQL = (
     "SELECT * FROM vital_obs WHERE qpa IS NOT NULL AND pulse IS NOT NULL "
     "AND resp IS NOT NULL AND severity IS NOT NULL"

@@ -201,7 +201,7 @@ def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return head.unionByName(tail).dropDuplicates(["i"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- oracle SQL
 # The same results in DuckDB SQL over views named like the tables. Routing is a
 # recursive walk: every (row, model, tree, node) on a row's path, starting at
 # node 0, going left when the feature value is <= threshold, else right (also

@@ -82,7 +82,11 @@ def latest_versions(valid: DataFrame) -> DataFrame:
 
 def ingest_labeled(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean observations, rejects) from raw labeled lines."""
-    tagged = classify_labeled_lines(lines)
+    return labeled_outputs(classify_labeled_lines(lines))
+
+
+def labeled_outputs(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean observations, rejects) from lines tagged by ``classify_labeled_lines``."""
     clean = latest_versions(tagged.filter(F.col("kind") == KIND_VALID))
     rejects = tagged.filter(F.col("kind") == KIND_REJECTED).select("line_id", "file_name", "line_no", "reason")
     return clean, rejects
@@ -192,7 +196,11 @@ def first_blind_versions(valid: DataFrame) -> DataFrame:
 
 def ingest_blind(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed blind rows, rejects) from raw blind lines."""
-    tagged = classify_blind_lines(lines)
+    return blind_outputs(classify_blind_lines(lines))
+
+
+def blind_outputs(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed blind rows, rejects) from lines tagged by ``classify_blind_lines``."""
     typed = first_blind_versions(tagged.filter(F.col("kind") == KIND_VALID))
     rejects = tagged.filter(F.col("kind") == KIND_REJECTED).select("line_id", "file_name", "line_no", "reason")
     return typed, rejects

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB over the same tables.
+"""Each query against its oracle SQL in DuckDB over the same tables.
 
 Runs on the smallest scale and on the odd tables (nulls, repeated rows and
 repeated keys)."""
@@ -80,16 +80,8 @@ def test_matches_sql_smallest_scale(spark, sf001, name, fn, sql):
     _check(spark, sf001, fn, sql)
 
 
-ODD_SKIP = {
-    # The odd tables hold too few rows per class for these to say more than the
-    # smallest scale does; they still run below in test_runs_on_odd_tables.
-}
-
-
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_odd_tables(spark, odd_dir, name, fn, sql):
-    if name in ODD_SKIP:
-        pytest.skip(ODD_SKIP[name])
     _check(spark, odd_dir, fn, sql)
 
 
