@@ -125,6 +125,9 @@ def grow(
         F.col(y_col).alias("_yraw"),
         F.col(weight).cast("long").alias("w"),
     )
+    # The input's own lineage (splits, folds, bootstrap draws) runs once: the
+    # summaries below and the first level read the materialised rows.
+    base = cut_lineage(base)
     weighted = base.filter(F.col("w") > 0)
     if regression:
         summary = weighted.agg(F.avg("_yraw").alias("c"), F.sum("w").alias("n")).first()
