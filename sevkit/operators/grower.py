@@ -107,10 +107,15 @@ def grow(
     weight: str = "w",
     value_buckets: bool | None = None,
     local_rows: int | None = LOCAL_ROWS,
+    count: str | None = None,
 ) -> GrownTrees:
     """Grow one tree per distinct ``key`` over ``rows`` (key, id, features,
     target or label, w). Returns the node table and every row's leaf.
 
+    ``weight`` drives impurities, predictions and gains; ``count`` (default: the
+    weight, as for bootstrap draw counts) is what the minimum-row rules count,
+    so class weights can reweight a fit without changing its row minimums.
+
     Nodes with at most ``local_rows`` weighted rows are finished in one task
     each (None or 0 keeps every level distributed). Configurations with
     ``features_per_node`` below the feature count draw the features of a node
@@ -123,15 +128,16 @@ def grow(
         F.col(id_col).alias("id"),
         *[F.col(f).cast("double").alias(f) for f in features],
         F.col(y_col).alias("_yraw"),
-        F.col(weight).cast("long").alias("w"),
+        F.col(weight).cast("double").alias("w"),
+        F.col(count or weight).cast("long").alias("c"),
     )
     # The input's own lineage (splits, folds, bootstrap draws) runs once: the
     # summaries below and the first level read the materialised rows.
     base = cut_lineage(base)
     weighted = base.filter(F.col("w") > 0)
     if regression:
-        summary = weighted.agg(F.avg("_yraw").alias("c"), F.sum("w").alias("n")).first()
-        center = float(summary["c"] or 0.0)
+        summary = weighted.agg(F.avg("_yraw").alias("m"), F.sum("c").alias("n")).first()
+        center = float(summary["m"] or 0.0)
         total_rows = int(summary["n"] or 0)
         classes: list = []
         base = base.withColumn("y", F.col("_yraw").cast("double") - F.lit(center))
@@ -141,7 +147,7 @@ def grow(
         if len(found) > MAX_CLASSES:
             raise ValueError("too many classes")
         classes = sorted(r["_yraw"] for r in found)
-        total_rows = int(weighted.agg(F.sum("w")).first()[0] or 0)
+        total_rows = int(weighted.agg(F.sum("c")).first()[0] or 0)
         base = base.withColumn("label", F.col("_yraw").cast("int"))
     base = base.drop("_yraw")
     k = len(classes)
@@ -166,14 +172,16 @@ def grow(
     start = base.withColumn("node", F.lit(1).cast("long"))
     roots = None
     if local:
-        key_totals = weighted.groupBy("key").agg(F.sum("w").alias("_root_n"))
-        start = start.join(key_totals, "key", "left").withColumn("_root_n", F.coalesce("_root_n", F.lit(0)))
+        key_totals = cut_lineage(
+            weighted.groupBy("key").agg(F.sum("w").alias("_root_n"), F.sum("c").alias("_root_c"))
+        )
+        start = start.join(key_totals, "key", "left").withColumn("_root_c", F.coalesce("_root_c", F.lit(0)))
         local_pieces.append(
-            start.filter(F.col("_root_n") <= F.lit(local_rows)).withColumn("depth", F.lit(0))
+            start.filter(F.col("_root_c") <= F.lit(local_rows)).withColumn("depth", F.lit(0)).drop("_root_c")
         )
-        start = start.filter(F.col("_root_n") > F.lit(local_rows))
-        roots = cut_lineage(key_totals)
-        start = start.drop("_root_n")
+        start = start.filter(F.col("_root_c") > F.lit(local_rows))
+        roots = key_totals.select("key", "_root_n")
+        start = start.drop("_root_n", "_root_c")
     active = cut_lineage(start)
     node_pieces: list[DataFrame] = []
     leaf_pieces: list[DataFrame] = []
@@ -186,13 +194,14 @@ def grow(
         if regression:
             stat_aggs = [
                 F.sum("w").alias("_n"),
+                F.sum("c").alias("_cnt"),
                 F.sum(w * F.col("y")).alias("_s"),
                 F.sum(w * F.col("y") * F.col("y")).alias("_ss"),
                 F.min(F.when(pos, F.col("y"))).alias("_lo"),
                 F.max(F.when(pos, F.col("y"))).alias("_hi"),
             ]
         else:
-            stat_aggs = [F.sum("w").alias("_n"), *class_sums(classes, "label", "w")]
+            stat_aggs = [F.sum("w").alias("_n"), F.sum("c").alias("_cnt"), *class_sums(classes, "label", "w")]
         stats = active.groupBy("key", "node").agg(*stat_aggs).filter(F.col("_n") > 0)
         if roots is None:
             roots = cut_lineage(stats.select("key", F.col("_n").alias("_root_n")))
@@ -201,7 +210,7 @@ def grow(
         if may_split:
             best = best_splits(
                 active.filter(pos), ["key", "node"], features, spec,
-                target="y", label="label", weight="w", classes=classes, value_edges=edges,
+                target="y", label="label", weight="w", classes=classes, value_edges=edges, count="c",
             )
             nodes = stats.join(best, ["key", "node"], "left")
         else:
@@ -237,7 +246,7 @@ def grow(
         nodes = nodes.join(roots, "key")
         splits_here = (
             F.lit(may_split)
-            & (F.col("_n") >= F.lit(config.min_split))
+            & (F.col("_cnt") >= F.lit(config.min_split))
             & ~constant
             & F.col("gain_r").isNotNull()
             & ((F.col("_n") / F.col("_root_n")) * F.col("gain") >= F.lit(config.min_weighted_decrease))
@@ -251,7 +260,7 @@ def grow(
             F.when(splits_here, F.col("threshold")).alias("threshold"),
             F.when(splits_here, F.col("node") * 2).alias("left_id"),
             F.when(splits_here, F.col("node") * 2 + 1).alias("right_id"),
-            F.col("_n").cast("bigint").alias("n"),
+            F.col("_cnt").cast("bigint").alias("n"),
             n.alias("weight"),
             impurity.alias("impurity"),
             F.when(splits_here, F.col("gain")).alias("gain"),
@@ -310,7 +319,7 @@ def _finish_locally(pieces, config: TreeConfig, features, regression: bool, clas
                     draw: dict | None) -> DataFrame:
     """Grow every small subtree in one pass: one pandas group per (key, node)."""
     target = "y" if regression else "label"
-    cols = ["key", "node", "depth", "_root_n", "id", *features, target, "w"]
+    cols = ["key", "node", "depth", "_root_n", "id", *features, target, "w", "c"]
     rows = pieces[0].select(*cols)
     for p in pieces[1:]:
         rows = rows.unionByName(p.select(*cols))

@@ -63,7 +63,7 @@ def _impurity_cls(counts: np.ndarray, n: float, criterion: str) -> float:
     return float(1.0 - (p * p).sum())
 
 
-def _best_split(x, y, w, onehot, params, candidates):
+def _best_split(x, y, w, c, onehot, params, candidates):
     """(fpos, threshold, left_n, right_n, gain, gain_r) or None for one node."""
     regression = params["regression"]
     min_leaf = params["min_leaf"]
@@ -81,6 +81,9 @@ def _best_split(x, y, w, onehot, params, candidates):
         rn = tn - ln
         if len(ln) == 0:
             continue
+        ck = np.cumsum(c[order])[last]
+        lk = ck[:-1]
+        rk = ck[-1] - lk
         if regression:
             cs = np.cumsum(ws * y[order])[last]
             ts = cs[-1]
@@ -105,7 +108,7 @@ def _best_split(x, y, w, onehot, params, candidates):
                     gain = ((lc * lc).sum(axis=1) / ln + (rc * rc).sum(axis=1) / rn - (tc * tc).sum() / tn) / tn
         values = xs[last[:-1]]
         nexts = xs[last[1:]]
-        ok = (ln >= min_leaf) & (rn >= min_leaf)
+        ok = (lk >= min_leaf) & (rk >= min_leaf)
         if not ok.any():
             continue
         gain_r = np.round(gain, digits)
@@ -115,7 +118,7 @@ def _best_split(x, y, w, onehot, params, candidates):
             continue
         if best is None or gain_r[i] > best[5]:
             thr = values[i] if params["threshold"] == "observed" else (values[i] + nexts[i]) / 2
-            best = (f, float(thr), float(ln[i]), float(rn[i]), float(gain[i]), float(gain_r[i]))
+            best = (f, float(thr), float(lk[i]), float(rk[i]), float(gain[i]), float(gain_r[i]))
     return best
 
 
@@ -133,6 +136,7 @@ def grow_subtrees(pdf: pd.DataFrame, params: dict) -> pd.DataFrame:
     root_n = float(pdf["root_n"].iloc[0])
     x = pdf[features].to_numpy(dtype=float)
     w = pdf["w"].to_numpy(dtype=float)
+    c = pdf["c"].to_numpy(dtype=float)
     ids = pdf["id"].to_numpy()
     if regression:
         y = pdf["y"].to_numpy(dtype=float)
@@ -151,6 +155,7 @@ def grow_subtrees(pdf: pd.DataFrame, params: dict) -> pd.DataFrame:
         wi = w[idx]
         pos = wi > 0
         n = float(wi.sum())
+        cnt = float(c[idx].sum())
         if n <= 0:
             # Only held-out rows reach here: nothing to grow, nothing to record.
             continue
@@ -170,47 +175,48 @@ def grow_subtrees(pdf: pd.DataFrame, params: dict) -> pd.DataFrame:
             class_weights = counts.tolist()
         may_split = max_depth is None or depth < max_depth
         split = None
-        if may_split and n >= params["min_split"] and not constant:
+        if may_split and cnt >= params["min_split"] and not constant:
             keep = idx[pos]
             candidates = (
                 drawn_features(params["draw"], key, node, len(features)) if params.get("draw")
                 else range(len(features))
             )
-            split = _best_split(x[keep], None if y is None else y[keep], w[keep],
+            split = _best_split(x[keep], None if y is None else y[keep], w[keep], c[keep],
                                 None if onehot is None else onehot[keep], params, candidates)
             if split is not None and (n / root_n) * split[4] < params["min_weighted_decrease"]:
                 split = None
         if split is None:
-            node_rows.append((node, depth, None, None, None, None, n, impurity, None, prediction, class_weights))
+            node_rows.append((node, depth, None, None, None, None, cnt, n, impurity, None, prediction, class_weights))
             leaf_idx.append(idx)
             leaf_node.append(node)
             continue
         if depth + 1 > params["max_heap_depth"]:
             raise ValueError(f"tree deeper than {params['max_heap_depth']} levels; set max_depth")
         f, thr, _ln, _rn, gain, _gr = split
-        node_rows.append((node, depth, features[f], thr, 2 * node, 2 * node + 1, n, impurity, gain, prediction, class_weights))
+        node_rows.append((node, depth, features[f], thr, 2 * node, 2 * node + 1, cnt, n, impurity, gain, prediction,
+                          class_weights))
         go_left = x[idx, f] <= thr
         stack.append((2 * node + 1, depth + 1, idx[~go_left]))
         stack.append((2 * node, depth + 1, idx[go_left]))
 
     nodes = pd.DataFrame(
         node_rows,
-        columns=["node_id", "depth", "feature", "threshold", "left_id", "right_id", "weight", "impurity", "gain",
+        columns=["node_id", "depth", "feature", "threshold", "left_id", "right_id", "n", "weight", "impurity", "gain",
                  "prediction", "class_weights"],
     )
     nodes["kind"] = "node"
-    nodes["n"] = nodes["weight"].round().astype("int64")
+    nodes["n"] = nodes["n"].round().astype("int64")
     if leaf_idx:
         at = np.concatenate(leaf_idx)
         leaf_ids = np.repeat(np.array(leaf_node, dtype=np.int64), [len(i) for i in leaf_idx])
     else:
         at, leaf_ids = np.array([], dtype=np.int64), np.array([], dtype=np.int64)
-    leaves = pd.DataFrame({"id": ids[at], "w": w[at].round().astype(np.int64), "node_id": leaf_ids})
+    leaves = pd.DataFrame({"id": ids[at], "w": w[at], "node_id": leaf_ids})
     leaves["kind"] = "leaf"
     out = pd.concat([nodes, leaves], ignore_index=True)
     out["key"] = key
-    for c in ("left_id", "right_id", "node_id", "depth", "n", "w"):
-        out[c] = out[c].astype("Int64")
+    for col in ("left_id", "right_id", "node_id", "depth", "n"):
+        out[col] = out[col].astype("Int64")
     out["class_weights"] = [v if isinstance(v, list) else None for v in out["class_weights"]]
     return out[params["columns"]]
 
@@ -220,7 +226,7 @@ def subtree_schema(key_type: str, id_type: str) -> tuple[str, list[str]]:
         ("kind", "string"), ("key", key_type), ("node_id", "bigint"), ("depth", "int"), ("feature", "string"),
         ("threshold", "double"), ("left_id", "bigint"), ("right_id", "bigint"), ("n", "bigint"),
         ("weight", "double"), ("impurity", "double"), ("gain", "double"), ("prediction", "double"),
-        ("class_weights", "array<double>"), ("id", id_type), ("w", "bigint"),
+        ("class_weights", "array<double>"), ("id", id_type), ("w", "double"),
     ]
     return ", ".join(f"{c} {t}" for c, t in cols), [c for c, _ in cols]
 

@@ -93,10 +93,12 @@ def best_splits(
     weight: str = "w",
     classes: Sequence[int] = (),
     value_edges: dict[str, list[float]] | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """Best split per group of ``keys``: columns keys..., fpos, threshold, value,
     left_rows, right_rows, gain, gain_r. Rows need positive ``weight``; for
-    regression ``target`` should be centred near 0 for precision."""
+    regression ``target`` should be centred near 0 for precision. Side minimums
+    and row counts use ``count`` (default: the weight)."""
     keys = list(keys)
     regression = spec.task == "regression"
     k = len(classes)
@@ -122,15 +124,16 @@ def best_splits(
         ]
     )
     carried = [F.col(target).alias("_y")] if regression else [F.col(label).alias("_l")]
-    exploded = staged.select(*keys, F.col(weight).alias("_w"), *carried, F.explode(F.filter(pairs, lambda s: s["ok"])).alias("_fv"))
-    exploded = exploded.select(*keys, "_w", *(["_y"] if regression else ["_l"]), F.col("_fv.f").alias("fpos"),
+    exploded = staged.select(*keys, F.col(weight).alias("_w"), F.col(count or weight).alias("_c"), *carried,
+                             F.explode(F.filter(pairs, lambda s: s["ok"])).alias("_fv"))
+    exploded = exploded.select(*keys, "_w", "_c", *(["_y"] if regression else ["_l"]), F.col("_fv.f").alias("fpos"),
                                F.col("_fv.v").alias("value"), F.col("_fv.b").alias("_b"))
     if regression:
-        stat_aggs = [F.sum("_w").alias("_n"), F.sum(F.col("_w") * F.col("_y")).alias("_s")]
-        stat_cols = ["_n", "_s"]
+        stat_aggs = [F.sum("_w").alias("_n"), F.sum("_c").alias("_k"), F.sum(F.col("_w") * F.col("_y")).alias("_s")]
+        stat_cols = ["_n", "_k", "_s"]
     else:
-        stat_aggs = [F.sum("_w").alias("_n"), *class_sums(classes, "_l", "_w")]
-        stat_cols = ["_n", *[f"_c{i}" for i in range(k)]]
+        stat_aggs = [F.sum("_w").alias("_n"), F.sum("_c").alias("_k"), *class_sums(classes, "_l", "_w")]
+        stat_cols = ["_n", "_k", *[f"_c{i}" for i in range(k)]]
     per_value = exploded.groupBy(*keys, "fpos", "_b", "value").agg(*stat_aggs)
 
     group = [*keys, "fpos"]
@@ -185,14 +188,15 @@ def best_splits(
             gain = entropy_of("_t_c", k, tn) - ln / tn * entropy_of("_l_c", k, ln) - rn / tn * entropy_of("_r_c", k, rn)
         else:
             gain = (gini_sum_sq("_l_c", k, ln) + gini_sum_sq("_r_c", k, rn) - gini_sum_sq("_t_c", k, tn)) / tn
-    valid = (ln >= F.lit(spec.min_leaf)) & (rn >= F.lit(spec.min_leaf))
+    lk, rk = F.col("_l_k"), F.col("_t_k") - F.col("_l_k")
+    valid = (lk >= F.lit(spec.min_leaf)) & (rk >= F.lit(spec.min_leaf))
     thr = F.col("value") if spec.threshold == "observed" else (F.col("value") + F.col("_next")) / 2
     scored = prefixed.filter(valid).select(
         *group,
         "value",
         thr.alias("threshold"),
-        ln.cast("bigint").alias("left_rows"),
-        rn.cast("bigint").alias("right_rows"),
+        lk.cast("bigint").alias("left_rows"),
+        rk.cast("bigint").alias("right_rows"),
         gain.alias("gain"),
     ).withColumn("gain_r", F.round("gain", spec.digits)).filter(F.col("gain_r") > 0)
     best = scored.groupBy(*keys).agg(

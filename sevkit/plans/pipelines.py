@@ -102,7 +102,8 @@ def _tree_importance_rows(summary: Summary, tree: dict[int, dict], section: str)
 
 def tree_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-tree job: plain 70/30 split for severity, stratified 70/30 split for
-    the class, fit both trees (leaf cap and pruning as the presets say), evaluate
+    the class, fit both trees (leaf cap and pruning as the presets say; balanced
+    class weights for the class tree), evaluate
     on the held-out rows, rank features, score the blind files, write the
     prediction file, compute the learning curve and summarise."""
     s = Summary()
@@ -118,9 +119,15 @@ def tree_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
                                 F.when(F.col("split") == "train", 1).otherwise(0).alias("w"))
     reg_tree = trim_tree(_grown_frame(grow(reg_rows, TREE_REGRESSOR).nodes), TREE_REGRESSOR_LEAVES,
                          TREE_REGRESSOR_ALPHA)
-    cls_rows = cls_split.select(F.lit(0).alias("key"), "id", *FEATURES, "label",
-                                F.when(F.col("split") == "train", 1).otherwise(0).alias("w"))
-    cls_tree = trim_tree(_grown_frame(grow(cls_rows, TREE_CLASSIFIER).nodes), None, TREE_CLASSIFIER_ALPHA)
+    # Balanced class weights from the training rows (one row per class): they
+    # weigh impurities and predictions, while the row minimums still count rows.
+    class_weights = profile.balanced_class_weights(cls_split.filter(F.col("split") == "train"))
+    train = F.col("split") == "train"
+    cls_rows = cls_split.join(F.broadcast(class_weights.select("label", F.col("weight").alias("_cw"))), "label", "left")
+    cls_rows = cls_rows.select(F.lit(0).alias("key"), "id", *FEATURES, "label",
+                               F.when(train, F.col("_cw")).otherwise(0.0).alias("w"),
+                               F.when(train, 1).otherwise(0).alias("c"))
+    cls_tree = trim_tree(_grown_frame(grow(cls_rows, TREE_CLASSIFIER, count="c").nodes), None, TREE_CLASSIFIER_ALPHA)
     s.add("regressor", "leaves", sum(1 for r in reg_tree.values() if r["feature"] is None))
     s.add("classifier", "leaves", sum(1 for r in cls_tree.values() if r["feature"] is None))
     s.stage("fit")

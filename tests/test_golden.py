@@ -226,3 +226,21 @@ def test_csv_readers(spark, tmp_path):
     (tmp_path / "empty" / "e.csv").write_text("")
     with pytest.raises(ValueError):
         read_labeled_csv(spark, str(tmp_path / "empty"))
+
+
+def test_class_weights_same_in_task_and_level_wise(spark):
+    rng = np.random.default_rng(5)
+    n = 300
+    x = np.round(rng.uniform(0, 10, size=(n, 3)), 1)
+    y = (x[:, 0] > 6).astype(int) * 2 + (x[:, 2] > 8).astype(int) + 1
+    weight_of = {1: 0.4, 2: 2.5, 3: 1.0, 4: 3.0}
+    rows = [(0, i, *map(float, x[i]), int(y[i]), weight_of[int(y[i])], 1) for i in range(n)]
+    df = spark.createDataFrame(rows, "key int, id long, qpa double, pulse double, resp double, label int, w double, c long")
+    cfg = TreeConfig(task="classification", criterion="gini", max_depth=4, min_split=6, min_leaf=5)
+    cols = ["node_id", "feature", "threshold", "n", "weight", "prediction"]
+    level_wise = sorted(tuple(r) for r in grow(df, cfg, local_rows=0, count="c").nodes.select(*cols).collect())
+    in_task = sorted(tuple(r) for r in grow(df, cfg, local_rows=10_000, count="c").nodes.select(*cols).collect())
+    assert [r[:4] + r[5:] for r in level_wise] == [r[:4] + r[5:] for r in in_task]
+    assert all(math.isclose(a[4], b[4]) for a, b in zip(level_wise, in_task))
+    root = [r for r in level_wise if r[0] == 1][0]
+    assert root[3] == n and math.isclose(root[4], sum(weight_of[int(v)] for v in y))
