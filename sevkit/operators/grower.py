@@ -42,6 +42,14 @@ MAX_CLASSES = 10_000
 LOCAL_ROWS = 100_000
 
 
+def distinct_classes(df: DataFrame, label: str) -> list:
+    """The sorted distinct class values (a checked, small set)."""
+    found = df.select(label).distinct().limit(MAX_CLASSES + 1).collect()
+    if len(found) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} classes in {label!r}")
+    return sorted(r[label] for r in found)
+
+
 @dataclass(frozen=True)
 class TreeConfig:
     """Stop and split rules of a CART fit."""
@@ -143,10 +151,7 @@ def grow(
         base = base.withColumn("y", F.col("_yraw").cast("double") - F.lit(center))
     else:
         center = 0.0
-        found = weighted.select("_yraw").distinct().limit(MAX_CLASSES + 1).collect()
-        if len(found) > MAX_CLASSES:
-            raise ValueError("too many classes")
-        classes = sorted(r["_yraw"] for r in found)
+        classes = distinct_classes(weighted, "_yraw")
         total_rows = int(weighted.agg(F.sum("c")).first()[0] or 0)
         base = base.withColumn("label", F.col("_yraw").cast("int"))
     base = base.drop("_yraw")

@@ -102,3 +102,21 @@ def test_pruning_never_adds_leaves_as_alpha_grows(spark, sf001):
 
 def test_features_are_the_three_inputs():
     assert FEATURES == ("qpa", "pulse", "resp")
+
+
+@pytest.mark.parametrize("job", ["tree_analysis_run", "mlp_severity_run", "forest_experiment_run"])
+def test_end_to_end_jobs_summarise(spark, sf001, job):
+    from sevkit.plans import pipelines
+
+    kwargs = {"cross_validate": False} if job == "forest_experiment_run" else {}
+    rows = getattr(pipelines, job)(spark, sf001, **kwargs).collect()
+    got = {(r["section"], r["name"]): r["value"] for r in rows}
+    assert any(section == "stage_seconds" for section, _ in got)
+    if job == "tree_analysis_run":
+        assert got[("regressor", "r2")] > 0.5 and got[("classifier", "accuracy")] > 0.6
+        assert got[("regressor", "leaves")] <= 30
+    elif job == "mlp_severity_run":
+        assert got[("blind", "matched")] > 0 and 0.0 <= got[("blind", "accuracy")] <= 1.0
+        assert got[("training", "epochs")] == min(200, got[("training", "best_epoch")] + 20)
+    else:
+        assert got[("regressor", "r2")] > 0.8 and got[("classifier", "accuracy")] > 0.7
