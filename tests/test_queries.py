@@ -134,3 +134,23 @@ def test_shap_summary_follows_values(spark, sf001):
         assert summary.loc[f, "min_value"] == part["shap_value"].min()
     order = summary.sort_values("rank").index.tolist()
     assert summary.loc[order, "mean_abs"].is_monotonic_decreasing
+
+
+def test_run_log_merge_is_idempotent_and_keeps_latest(spark, sf001, tmp_path):
+    from sevkit.sources import sinks
+    from sevkit.sources.tables import read_table
+
+    log = read_table(spark, sf001, "run_log")
+    table = str(tmp_path / "runs")
+    assert sinks.merge_run_log(log, table) == 1
+    assert sinks.merge_run_log(log, table) is None
+    first = sinks.read_run_table(spark, table)
+    assert first.count() == log.select("run_id").distinct().count()
+    # A later entry for one run replaces it; an earlier one does not.
+    one = first.orderBy("run_id").limit(1)
+    later = one.withColumn("logged_at", F.col("logged_at") + F.expr("INTERVAL 1 DAY")).withColumn("rmse", F.lit(1.5))
+    earlier = one.withColumn("logged_at", F.col("logged_at") - F.expr("INTERVAL 1 DAY")).withColumn("rmse", F.lit(9.5))
+    assert sinks.merge_run_log(earlier, table) is None
+    assert sinks.merge_run_log(later, table) == 2
+    run_id = one.first()["run_id"]
+    assert sinks.read_run_table(spark, table).filter(F.col("run_id") == run_id).first()["rmse"] == 1.5
