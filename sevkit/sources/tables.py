@@ -74,20 +74,31 @@ def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw text files as a line table (line_id, file_name, line_no, arrived_at,
-    line) for the line parsers: line_no counts lines within a file in reading
-    order, arrived_at is the file's modification time."""
+    line) for the line parsers: line_no counts lines within a file in file order,
+    arrived_at is the file's modification time.
+
+    A large file is read as several blocks by several tasks, so line numbers are
+    computed without gathering a file in one place: lines are counted per (file,
+    block start), offsets are running sums over that small table (broadcast
+    back), and within a block a line's position follows from its row id, which
+    increases through a task's rows."""
     from pyspark.sql import Window
 
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.monotonically_increasing_id().alias("line_id"),
         F.col("value").alias("line"),
     )
-    # One window partition per file: a file is read by one task anyway.
-    per_file = Window.partitionBy("file_name").orderBy("line_id")
-    return raw.select("line_id", "file_name", F.row_number().over(per_file).cast("bigint").alias("line_no"),
-                      "arrived_at", "line")
+    blocks = raw.groupBy("file_name", "_block").agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    # One row per file block: windows over this table stay small.
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_name", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    numbered = raw.join(F.broadcast(offsets), ["file_name", "_block"])
+    line_no = (F.col("_before") + F.col("line_id") - F.col("_first") + 1).cast("bigint")
+    return numbered.select("line_id", "file_name", line_no.alias("line_no"), "arrived_at", "line")
 
 
 def read_blind_csv(spark: SparkSession, path: str) -> DataFrame:
