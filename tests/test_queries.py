@@ -154,3 +154,14 @@ def test_run_log_merge_is_idempotent_and_keeps_latest(spark, sf001, tmp_path):
     assert sinks.merge_run_log(later, table) == 2
     run_id = one.first()["run_id"]
     assert sinks.read_run_table(spark, table).filter(F.col("run_id") == run_id).first()["rmse"] == 1.5
+
+
+def test_binned_forest_converts_to_valid_node_tables(spark, sf001):
+    from sevkit.operators import nodes as N
+
+    nodes = forest_queries.fit_forest_binned(spark, sf001)
+    checks = N.structure_check(nodes).collect()
+    assert {r["model_name"] for r in checks} == {"sev_forest_binned", "cls_forest_binned"}
+    assert all(r["valid"] for r in checks), [r for r in checks if not r["valid"]][:3]
+    assert len(checks) == 2 * forest_queries.BINNED_TREES
+    assert nodes.filter(F.col("feature").isNotNull() & ~F.col("feature").isin(*FEATURES)).count() == 0
