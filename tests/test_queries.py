@@ -165,3 +165,14 @@ def test_binned_forest_converts_to_valid_node_tables(spark, sf001):
     assert all(r["valid"] for r in checks), [r for r in checks if not r["valid"]][:3]
     assert len(checks) == 2 * forest_queries.BINNED_TREES
     assert nodes.filter(F.col("feature").isNotNull() & ~F.col("feature").isin(*FEATURES)).count() == 0
+
+
+def test_forest_sweep_reports_every_setting(spark, sf001):
+    rows = forest_queries.forest_parameter_sweep(spark, sf001).collect()
+    assert len(rows) == len(forest_queries.FOREST_SWEEP)
+    for r in rows:
+        if r["task"] == "regression":
+            assert r["rmse"] is not None and r["rmse"] > 0 and r["accuracy"] is None
+        else:
+            assert r["accuracy"] is not None and 0.5 < r["accuracy"] <= 1.0 and r["rmse"] is None
+        assert r["train_seconds"] > 0
