@@ -176,3 +176,11 @@ def test_forest_sweep_reports_every_setting(spark, sf001):
         else:
             assert r["accuracy"] is not None and 0.5 < r["accuracy"] <= 1.0 and r["rmse"] is None
         assert r["train_seconds"] > 0
+
+
+def test_network_sweep_reports_every_setting(spark, sf001):
+    rows = mlp_queries.mlp_parameter_sweep(spark, sf001).collect()
+    assert [r["layers_config"] for r in rows] == ["/".join(map(str, h)) for h, _, _ in mlp_queries.MLP_SWEEP]
+    for r in rows:
+        assert 1 <= r["stopped_epoch"] <= r["epochs"]
+        assert r["val_rmse"] > 0 and 0.5 < r["accuracy"] <= 1.0
