@@ -244,3 +244,15 @@ def test_class_weights_same_in_task_and_level_wise(spark):
     assert all(math.isclose(a[4], b[4]) for a, b in zip(level_wise, in_task))
     root = [r for r in level_wise if r[0] == 1][0]
     assert root[3] == n and math.isclose(root[4], sum(weight_of[int(v)] for v in y))
+
+
+def test_group_impurities(spark):
+    from sevkit.operators.impurity import group_impurities
+
+    rows = [("a", 1, 1.0), ("a", 1, 2.0), ("a", 2, 3.0), ("a", 2, 4.0), ("b", 3, 5.0), ("b", 3, 5.0),
+            ("b", 2, 5.0), ("b", 2, 5.0)]
+    df = spark.createDataFrame(rows, "g string, label int, severity double")
+    got = {r["g"]: r for r in group_impurities(df, ["g"]).collect()}
+    assert got["a"]["gini"] == 0.5 and math.isclose(got["a"]["entropy"], 1.0, abs_tol=1e-9)
+    assert got["a"]["mean"] == 2.5 and got["a"]["variance"] == 1.25
+    assert got["b"]["majority"] == 2 and got["b"]["variance"] == 0.0
