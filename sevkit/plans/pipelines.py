@@ -154,10 +154,17 @@ def tree_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     s.add_row("blind", metrics.regression_metrics(blind_pairs).first(), ["pairs", "rmse"])
     s.stage("score_blind")
 
-    for r in tree_queries.learning_curve(spark, data_dir).orderBy("step").collect():
-        s.add("learning_curve", f"step_{r['step']}_train_rmse", r["train_rmse"])
-        s.add("learning_curve", f"step_{r['step']}_val_rmse", r["val_rmse"])
-    s.stage("learning_curve")
+    # Curves for both tasks with the presets' growth rules (the leaf cap, pruning
+    # and class weights belong to the final fits, not to the 100 curve refits).
+    reg_folds = sampling.kfold_assignment(usable, common.FOLDS, common.FOLD_SEED)
+    for r in tree_queries.curve(reg_folds, TREE_REGRESSOR, "severity").orderBy("step").collect():  # ten steps
+        s.add("learning_curve_regressor", f"step_{r['step']}_train_rmse", r["train_rmse"])
+        s.add("learning_curve_regressor", f"step_{r['step']}_val_rmse", r["val_rmse"])
+    cls_folds = sampling.stratified_kfold_assignment(labeled_rows(obs), common.FOLDS, common.FOLD_SEED)
+    for r in tree_queries.curve(cls_folds, TREE_CLASSIFIER, "label").orderBy("step").collect():  # ten steps
+        s.add("learning_curve_classifier", f"step_{r['step']}_train_accuracy", r["train_accuracy"])
+        s.add("learning_curve_classifier", f"step_{r['step']}_val_accuracy", r["val_accuracy"])
+    s.stage("learning_curves")
     return s.frame(spark)
 
 

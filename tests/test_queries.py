@@ -184,3 +184,34 @@ def test_network_sweep_reports_every_setting(spark, sf001):
     for r in rows:
         assert 1 <= r["stopped_epoch"] <= r["epochs"]
         assert r["val_rmse"] > 0 and 0.5 < r["accuracy"] <= 1.0
+
+
+def test_learning_curve_matches_brute_force(spark, sf001):
+    usable = _usable_pdf(spark, sf001)
+    usable["h"] = [row_hash_py(77, "fold", i) for i in usable["id"]]
+    usable = usable.sort_values(["h", "id"]).reset_index(drop=True)
+    n, k = len(usable), 5
+    q, r = divmod(n, k)
+    usable["fold"] = np.repeat(np.arange(k), [q + 1 if i < r else q for i in range(k)])
+    usable["c"] = [row_hash_py(42, "curve", i) for i in usable["id"]]
+    got = tree_queries.learning_curve(spark, sf001).toPandas().set_index("step")
+    cols = list(FEATURES)
+    for step in (1, 5, 10):
+        sizes, train_rmse, val_rmse = [], [], []
+        for fold in range(k):
+            t_k = usable[usable["fold"] != fold].sort_values(["c", "id"])
+            size = (step * len(t_k)) // 10
+            tr, te = t_k.iloc[:size], usable[usable["fold"] == fold]
+            nodes = brute.fit(tr[cols].to_numpy(), tr["severity"].to_numpy(), np.ones(len(tr)), "regression", 3, 20, 10)
+            tree = {kk: (d, f, v) for kk, (d, f, v, _n, _p) in nodes.items()}
+
+            def rmse(part):
+                preds = np.array([nodes[_route(tree, x)][4] for x in part[cols].to_numpy()])
+                return float(np.sqrt(np.mean((part["severity"].to_numpy() - preds) ** 2)))
+
+            sizes.append(size)
+            train_rmse.append(rmse(tr))
+            val_rmse.append(rmse(te))
+        assert math.isclose(got.loc[step, "train_size"], np.mean(sizes))
+        assert math.isclose(got.loc[step, "train_rmse"], np.mean(train_rmse), rel_tol=1e-9)
+        assert math.isclose(got.loc[step, "val_rmse"], np.mean(val_rmse), rel_tol=1e-9)
