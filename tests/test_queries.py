@@ -215,3 +215,40 @@ def test_learning_curve_matches_brute_force(spark, sf001):
         assert math.isclose(got.loc[step, "train_size"], np.mean(sizes))
         assert math.isclose(got.loc[step, "train_rmse"], np.mean(train_rmse), rel_tol=1e-9)
         assert math.isclose(got.loc[step, "val_rmse"], np.mean(val_rmse), rel_tol=1e-9)
+
+
+def test_cv_tree_classifier_matches_brute_force(spark, sf001):
+    rows = common.labeled(spark, sf001).select("id", *FEATURES, "label").toPandas()
+    rows["h"] = [row_hash_py(77, "fold", i) for i in rows["id"]]
+    rows = rows.sort_values(["label", "h", "id"]).reset_index(drop=True)
+    rows["fold"] = rows.groupby("label").cumcount() % 5
+    got = tree_queries.cv_tree_classifier(spark, sf001).toPandas()
+    per_fold = got[got["fold"].notna()].set_index("fold")
+    accs = []
+    for fold in range(5):
+        tr, te = rows[rows["fold"] != fold], rows[rows["fold"] == fold]
+        classes = sorted(tr["label"].unique())
+        nodes = brute.fit(tr[list(FEATURES)].to_numpy(), tr["label"].to_numpy(), np.ones(len(tr)),
+                          "classification", 3, 10, 5, classes)
+        tree = {kk: (d, f, v) for kk, (d, f, v, _n, _p) in nodes.items()}
+        preds = np.array([nodes[_route(tree, x)][4] for x in te[list(FEATURES)].to_numpy()])
+        acc = float(np.mean(preds == te["label"].to_numpy()))
+        accs.append(acc)
+        assert math.isclose(per_fold.loc[fold, "accuracy"], acc, rel_tol=1e-12)
+    overall = got[got["fold"].isna()].iloc[0]
+    assert math.isclose(overall["accuracy"], np.mean(accs), rel_tol=1e-12)
+
+
+def test_parameter_sweep_matches_brute_force(spark, sf001):
+    split = common.holdout(spark, sf001).select("id", *FEATURES, "severity", "split").toPandas()
+    tr, va = split[split["split"] == "train"], split[split["split"] == "validation"]
+    got = tree_queries.parameter_sweep(spark, sf001).toPandas().set_index("max_depth")
+    for depth in (1, 3, 5):
+        nodes = brute.fit(tr[list(FEATURES)].to_numpy(), tr["severity"].to_numpy(), np.ones(len(tr)),
+                          "regression", depth, 20, 10)
+        tree = {kk: (d, f, v) for kk, (d, f, v, _n, _p) in nodes.items()}
+        preds = np.array([nodes[_route(tree, x)][4] for x in va[list(FEATURES)].to_numpy()])
+        err = va["severity"].to_numpy() - preds
+        assert got.loc[depth, "leaves"] == sum(1 for v in nodes.values() if v[1] is None)
+        assert math.isclose(got.loc[depth, "val_rmse"], float(np.sqrt(np.mean(err ** 2))), rel_tol=1e-9)
+        assert math.isclose(got.loc[depth, "val_mae"], float(np.mean(np.abs(err))), rel_tol=1e-9)
