@@ -252,3 +252,48 @@ def test_parameter_sweep_matches_brute_force(spark, sf001):
         assert got.loc[depth, "leaves"] == sum(1 for v in nodes.values() if v[1] is None)
         assert math.isclose(got.loc[depth, "val_rmse"], float(np.sqrt(np.mean(err ** 2))), rel_tol=1e-9)
         assert math.isclose(got.loc[depth, "val_mae"], float(np.mean(np.abs(err))), rel_tol=1e-9)
+
+
+def _prune_brute(nodes: pd.DataFrame, alpha: float) -> dict:
+    """Weakest-link pruning written from its definition: repeatedly cut the internal
+    node with the smallest g(t) <= alpha (ties to the smaller id)."""
+    by_id = {int(r.node_id): r for r in nodes.itertuples(index=False)}
+    w_root = float(by_id[0].weight)
+    children = {k: (int(r.left_id), int(r.right_id)) for k, r in by_id.items() if isinstance(r.feature, str)}
+
+    def reach(k, cut):
+        out = [k]
+        if k in children and k not in cut:
+            for c in children[k]:
+                out += reach(c, cut)
+        return out
+
+    def leaves(k, cut):
+        return [n for n in reach(k, cut) if n not in children or n in cut]
+
+    cut: set = set()
+    while True:
+        best = None
+        for k in reach(0, cut):
+            if k not in children or k in cut:
+                continue
+            lv = leaves(k, cut)
+            risk = lambda n: float(by_id[n].impurity) * float(by_id[n].weight) / w_root
+            g = (risk(k) - sum(risk(n) for n in lv)) / (len(lv) - 1)
+            if g <= alpha and (best is None or (g, k) < best):
+                best = (g, k)
+        if best is None:
+            break
+        cut.add(best[1])
+    return {k: (k not in children or k in cut) for k in reach(0, cut)}
+
+
+def test_prune_given_tree_matches_definition(spark, sf001):
+    from sevkit.plans import model_queries
+    from sevkit.sources.tables import read_table
+
+    nodes = read_table(spark, sf001, "tree_nodes").filter(
+        (F.col("model_name") == "sev_tree_a") & (F.col("tree_id") == 0)).dropDuplicates(["node_id"]).toPandas()
+    want = _prune_brute(nodes, 1.0)
+    got = {r["node_id"]: r["is_leaf"] for r in model_queries.prune_given_tree(spark, sf001).collect()}
+    assert got == want
