@@ -13,9 +13,11 @@ shared checkpoint folder after each level, which bounds the lineage and lets
 the job survive lost executors. Zero-weight rows travel with the others, so
 validation rows come out scored by the finished trees with no separate pass.
 
-Once a node holds at most ``local_rows`` weighted rows, its rows leave the
-level-wise loop and its whole subtree is grown in one pandas task
-(``local_tree``), with the same rules. All such subtrees, from every level and
+Once a node holds at most ``local_rows`` rows, and at most a quarter of its
+tree's rows, its rows leave the level-wise loop and its whole subtree is grown
+in one pandas task (``local_tree``), with the same rules. The root and the top
+levels therefore always grow distributed, and no task receives a tree's whole
+input. All such subtrees, from every level and
 every tree, are grown in a single ``applyInPandas`` pass at the end, so deep
 trees cost a few jobs instead of a few jobs per level, while no task ever
 holds more than ``local_rows`` weighted rows of one node.
@@ -40,6 +42,7 @@ from sevkit.session import cut_lineage, ship_package
 MAX_HEAP_DEPTH = 62
 MAX_CLASSES = 10_000
 LOCAL_ROWS = 100_000
+LOCAL_SHARE = 0.25
 
 
 def distinct_classes(df: DataFrame, label: str) -> list:
@@ -124,8 +127,9 @@ def grow(
     weight, as for bootstrap draw counts) is what the minimum-row rules count,
     so class weights can reweight a fit without changing its row minimums.
 
-    Nodes with at most ``local_rows`` weighted rows are finished in one task
-    each (None or 0 keeps every level distributed). Configurations with
+    Nodes with at most ``local_rows`` rows and at most a quarter of their tree's
+    rows are finished in one task each (None or 0 keeps every level
+    distributed). Configurations with
     ``features_per_node`` below the feature count draw the features of a node
     with the same seeded hash in both places."""
     features = list(config.features)
@@ -180,13 +184,8 @@ def grow(
         key_totals = cut_lineage(
             weighted.groupBy("key").agg(F.sum("w").alias("_root_n"), F.sum("c").alias("_root_c"))
         )
-        start = start.join(key_totals, "key", "left").withColumn("_root_c", F.coalesce("_root_c", F.lit(0)))
-        local_pieces.append(
-            start.filter(F.col("_root_c") <= F.lit(local_rows)).withColumn("depth", F.lit(0)).drop("_root_c")
-        )
-        start = start.filter(F.col("_root_c") > F.lit(local_rows))
         roots = key_totals.select("key", "_root_n")
-        start = start.drop("_root_n", "_root_c")
+        root_counts = key_totals.select("key", "_root_c")
     active = cut_lineage(start)
     node_pieces: list[DataFrame] = []
     leaf_pieces: list[DataFrame] = []
@@ -296,7 +295,10 @@ def grow(
         if local:
             # The split search already counted each side: small children leave the loop.
             child_rows = F.when(go_left, F.col("_lrows")).otherwise(F.col("_rrows"))
-            moved = moved.withColumn("_small", child_rows <= F.lit(local_rows))
+            # Small in absolute terms and next to the tree's whole input, so no
+            # task ever receives a tree's full training set.
+            small = (child_rows <= F.lit(local_rows)) & (child_rows <= F.col("_root_c") * F.lit(LOCAL_SHARE))
+            moved = moved.join(root_counts, "key").withColumn("_small", small).drop("_root_c")
             local_pieces.append(
                 moved.filter("_small").join(roots, "key").withColumn("depth", F.lit(depth + 1))
                 .drop("_fpos", "_thr", "_lrows", "_rrows", "_small")
