@@ -13,10 +13,10 @@ shared checkpoint folder after each level, which bounds the lineage and lets
 the job survive lost executors. Zero-weight rows travel with the others, so
 validation rows come out scored by the finished trees with no separate pass.
 
-Once a node holds at most ``local_rows`` rows, and at most a quarter of its
-tree's rows, its rows leave the level-wise loop and its whole subtree is grown
-in one pandas task (``local_tree``), with the same rules. The root and the top
-levels therefore always grow distributed, and no task receives a tree's whole
+Once a node holds at most ``local_rows`` rows, and at most half of its tree's
+rows, its rows leave the level-wise loop and its whole subtree is grown
+in one pandas task (``local_tree``), with the same rules. The root level
+therefore always grows distributed, and no task receives a tree's whole
 input. All such subtrees, from every level and
 every tree, are grown in a single ``applyInPandas`` pass at the end, so deep
 trees cost a few jobs instead of a few jobs per level, while no task ever
@@ -42,7 +42,7 @@ from sevkit.session import cut_lineage, ship_package
 MAX_HEAP_DEPTH = 62
 MAX_CLASSES = 10_000
 LOCAL_ROWS = 100_000
-LOCAL_SHARE = 0.25
+LOCAL_SHARE = 0.5
 
 
 def distinct_classes(df: DataFrame, label: str) -> list:
@@ -127,7 +127,7 @@ def grow(
     weight, as for bootstrap draw counts) is what the minimum-row rules count,
     so class weights can reweight a fit without changing its row minimums.
 
-    Nodes with at most ``local_rows`` rows and at most a quarter of their tree's
+    Nodes with at most ``local_rows`` rows and at most half of their tree's
     rows are finished in one task each (None or 0 keeps every level
     distributed). Configurations with
     ``features_per_node`` below the feature count draw the features of a node

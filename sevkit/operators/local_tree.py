@@ -3,7 +3,7 @@
 Level-wise growth costs a few Spark jobs per level, which is the right trade
 near the root where nodes hold millions of rows, and the wrong one deep in a
 tree where nodes hold a handful. Once a node holds at most ``local_rows`` rows
-(and at most a quarter of its tree's rows), the grower hands all its rows to
+(and at most half of its tree's rows), the grower hands all its rows to
 one ``applyInPandas`` group
 and this module grows the rest of that subtree in NumPy with exactly the same
 rules: candidate thresholds at distinct observed values (or midpoints), both
