@@ -191,7 +191,7 @@ def grow(
     leaf_pieces: list[DataFrame] = []
     depth = 0
     while True:
-        if local and active.isEmpty():
+        if local and depth > 0 and active.isEmpty():
             break
         w = F.col("w")
         pos = F.col("w") > 0
