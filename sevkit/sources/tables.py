@@ -40,8 +40,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw line table with its explicit schema (never inferred)."""
-    return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read a raw line table with its explicit schema (never inferred).
+
+    Parsing a line is regex work, so when the files give fewer scan partitions
+    than the cluster runs tasks (a few large row groups), the lines are spread
+    round-robin first; a table spread over many files is read as it is."""
+    lines = spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    parallelism = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < parallelism:
+        lines = lines.repartition(parallelism)
+    return lines
 
 
 def features_present(features: Sequence[str] = FEATURES):
