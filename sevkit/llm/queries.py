@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevkit.llm import decontaminate, exact_copies, language, mixing, sharding
+from sevkit.llm import decontaminate, exact_copies, language, licenses, mixing, secrets, sharding
 from sevkit.sources.tables import read_table
 
 #: Shards that training readers open in parallel.
@@ -52,3 +52,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
     model = language.fit(docs.where(~held_out))
     return language.identify(docs, model, ["doc_id", held_out])
+
+
+def license_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names or quotes, and where the naming phrases stand."""
+    naming = {phrase: f"name:{label}" for phrase, label in licenses.PHRASES.items()}
+    found = licenses.find_licenses(documents(spark, data_dir), {**licenses.TEMPLATES, **naming})
+    named = F.filter("matches", lambda m: m["label"].startswith("name:"))
+    label = lambda m: F.regexp_replace(m["label"], "^name:", "")
+    joined = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, label))), ",")
+    first = F.transform(named, lambda m: m["first"])
+    covered = F.size(F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(m["first"], m["last"] - 1)))))
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"),
+        F.array_min(first).alias("first_word"), F.array_max(first).alias("last_word"),
+        joined(named).alias("base_labels"), joined(F.col("matches")).alias("labels"),
+        F.when(F.size("matches") > 0, covered / F.col("n_words")).otherwise(0.0).alias("score"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: how many of each kind, and where they all stand."""
+    rules = secrets.BASE_RULES + secrets.FORMAT_RULES
+    found = secrets.find_secrets(documents(spark, data_dir), rules)
+    n_base = len(secrets.BASE_RULES)
+    count = lambda k: F.size(F.filter("spans", lambda s: s["rule"] == k)).cast("long")
+    base = F.filter("spans", lambda s: s["rule"] < n_base)
+    return found.select(
+        "doc_id", *[count(k).alias(f"n_{rule.kind}") for k, rule in enumerate(secrets.BASE_RULES)],
+        F.sha2(secrets.describe_spans(base, rules), 256).alias("base_sha256"), secrets.describe_spans(F.col("spans"), rules).alias("spans"),
+    )
