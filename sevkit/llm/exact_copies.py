@@ -9,63 +9,108 @@ once, and a text of any length becomes a few rows in each round.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sevkit.session import cut_lineage
+from sevkit.llm import textbuf
+from sevkit.session import cut_lineage, ship_package
 
-BLOCK_CHARS = 1024
+BLOCK_BYTES = 1024
 
 
-def squeeze_spaces(text: Column) -> Column:
-    """``text`` with every run of white space replaced by one space; null becomes empty."""
-    runs = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"  # a single space stays as it is
-    return F.regexp_replace(F.coalesce(text, F.lit("")), runs, " ")
+def squeeze_spaces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All texts with each run of white space replaced by one space, and their new offsets."""
+    space = ~textbuf.NOT_SPACE[data]
+    again = space.copy()
+    again[1:] &= space[:-1]
+    again[:1] = False
+    again[offsets[offsets < len(data)]] = False
+    kept = np.concatenate([[0], np.cumsum(~again)])
+    return np.where(space, np.uint8(32), data)[~again], kept[offsets]
 
 
-def _sorted_names(distinct: DataFrame, *by: str) -> DataFrame:
-    """``distinct`` with ``name``: partition and place of each row in it once sorted."""
-    return distinct.sortWithinPartitions(*by).withColumn("name", F.monotonically_increasing_id())
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, memoryview]]:
+    data, offsets = textbuf.buffers(batch.column("text"))
+    for first, last in textbuf.slices(offsets):
+        part, bounds = squeeze_spaces(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        view = memoryview(part)
+        for k in range(last - first):
+            yield first + k, view[bounds[k] : bounds[k + 1]]
+
 
+def _cut(text: memoryview, size: int) -> list[memoryview]:
+    """Blocks of ``size`` bytes, the last one shorter; an empty text is one empty block."""
+    return [text[i : i + size] for i in range(0, max(1, len(text)), size)]
 
-def _block_names(blocks: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """(k1, k2, name) of each distinct block, and the columns by which a block finds its row.
 
-    The two hashes only carry names back to the blocks. They are checked against the sorted
-    blocks, and drawn anew should two different blocks share them, so no collision remains.
+def _keys(blocks: list[memoryview] | list[bytes], salt: int) -> dict[str, pa.Array]:
+    digests = b"".join(hashlib.blake2b(b, digest_size=16, salt=salt.to_bytes(8)).digest() for b in blocks)
+    pairs = np.frombuffer(digests, np.int64).reshape(-1, 2)
+    return {"k1": pa.array(pairs[:, 0]), "k2": pa.array(pairs[:, 1])}
+
+
+def _block_names(texts: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """(k1, k2, name) of each distinct block, and the salt of the digest (k1, k2).
+
+    The digest only carries names back to the texts. It is checked against the sorted
+    blocks and salted anew should two different blocks share one, so no collision remains.
     """
-    distinct = blocks.select("block").distinct()
     salt = 0
     while True:
-        keys = [F.xxhash64(F.lit(salt), "block").alias("k1"), F.xxhash64(F.lit(salt + 1), "block").alias("k2")]
-        named = cut_lineage(_sorted_names(distinct, "block").select(*keys, "name"))
+
+        def blocks(batches: Iterator[pa.RecordBatch], salt: int = salt) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                distinct = list({bytes(b) for _, text in _texts(batch) for b in _cut(text, size)})
+                yield pa.RecordBatch.from_pydict({**_keys(distinct, salt), "block": pa.array(distinct, pa.binary())})
+
+        distinct = texts.select("text").mapInArrow(blocks, "k1 bigint, k2 bigint, block binary").distinct()
+        named = cut_lineage(_sorted_names(distinct, "block").select("k1", "k2", "name"))
         if named.groupBy("k1", "k2").count().where("count > 1").isEmpty():
-            return named, keys
-        salt += 2
+            return named, salt
+        salt += 1
 
 
-def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
+def _sorted_names(distinct: DataFrame, *by: str) -> DataFrame:
+    """``distinct`` with ``name``: partition and place of each row in it once sorted."""
+    return distinct.sortWithinPartitions(*by).withColumn("name", F.monotonically_increasing_id())
+
+
+def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per row of ``docs``: doc_id, keep_id, group_size, kept and text_sha256.
 
     Texts that differ only in runs of white space are equal; null equals an empty text.
     Of equal texts the row with the smallest id stays, one with an id before one without.
     If rows repeat an id and its text, one of them stays. An empty table gives no rows.
     """
-    text = squeeze_spaces(F.col(text_col))
-    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
-    texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
-    texts = texts.withColumn("blocks", F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(cut))
-    named, keys = _block_names(texts.select(F.explode("blocks").alias("block")))
-    rows = texts.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.sha2("text", 256).alias("sha"),
-        (F.size("blocks") - 1).alias("last"), F.posexplode("blocks").alias("pos", "block"),
-    )
-    first = F.col("pos") == 0
-    rows = cut_lineage(
-        rows.select("row", "last", "pos", F.when(first, F.col("doc_id")).alias("doc_id"), F.when(first, F.col("sha")).alias("sha"), *keys)
-        .join(named, ["k1", "k2"])
-        .drop("k1", "k2")
-    )
+    ship_package(docs.sparkSession)
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    named, salt = _block_names(texts, block_bytes)
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, counts, shas = [], [], []
+            for _, text in _texts(batch):
+                own = _cut(text, block_bytes)
+                blocks += own
+                counts.append(len(own))
+                shas.append(hashlib.sha256(text).hexdigest())
+            n = np.array(counts, np.int64)
+            text_of = np.repeat(np.arange(len(n)), n)
+            pos = np.arange(len(text_of)) - np.repeat(np.cumsum(n) - n, n)
+            first = pa.array(np.where(pos == 0, text_of, 0), mask=pos > 0)  # ids and digests stand with the first block
+            yield pa.RecordBatch.from_pydict({
+                "row": batch.column("row").take(pa.array(text_of)), "last": pa.array(n[text_of] - 1), "pos": pa.array(pos),
+                "doc_id": batch.column("doc_id").take(first), "sha": pa.array(shas, pa.string()).take(first), **_keys(blocks, salt),
+            })
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    rows = texts.mapInArrow(occurrences, f"row bigint, last bigint, pos bigint, doc_id {id_type}, sha string, k1 bigint, k2 bigint")
+    rows = cut_lineage(rows.join(named, ["k1", "k2"]).drop("k1", "k2"))
     level, parts = 0, rows.select("row", "last", "pos", "name")
     done = []
     while True:

@@ -127,8 +127,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES, keep: Sequ
     queries = [trigram_query(rule.pattern) for rule in rules]
     triples = sorted({t for query in queries for words in query for word in words for t in word})
     texts = docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*keep).alias("_keep"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    low = F.lower("_text")
-    indexed = texts.withColumn("_postings", F.array_compact(F.array(*[F.when(low.contains(t), F.lit(t)) for t in triples])) if triples else F.array().cast("array<string>"))
+    low = F.col("_low")  # a column of its own, so that each text is lower-cased once
+    indexed = texts.withColumn("_low", F.lower("_text")).withColumn("_postings", F.array_compact(F.array(*[F.when(low.contains(t), F.lit(t)) for t in triples])) if triples else F.array().cast("array<string>"))
     found = [F.when(_passes(query, F.col("_postings")), _candidates(rule, i)) for i, (rule, query) in enumerate(zip(rules, queries))]
     matches = indexed.select("_row", "_keep", F.explode_outer(F.flatten(F.array_compact(F.array(*found)))).alias("m"))
     # Few matches leave a text; all of one text meet once, for their positions and for the list.
