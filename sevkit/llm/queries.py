@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevkit.llm import decontaminate, exact_copies, language, licenses, mixing, secrets, sharding
+from sevkit.llm import decontaminate, exact_copies, language, licenses, mixing, ngram_join, secrets, sharding
 from sevkit.sources.tables import read_table
 
 #: Shards that training readers open in parallel.
@@ -82,3 +82,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[count(k).alias(f"n_{rule.kind}") for k, rule in enumerate(secrets.BASE_RULES)],
         F.sha2(secrets.describe_spans(base, rules), 256).alias("base_sha256"), secrets.describe_spans(F.col("spans"), rules).alias("spans"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their five-word shingles."""
+    return ngram_join.join_similar(documents(spark, data_dir))
