@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevkit.llm import decontaminate, exact_copies, language, licenses, mixing, ngram_join, secrets, sharding
+from sevkit.llm import decontaminate, exact_copies, language, licenses, mixing, ngram_join, repeats, secrets, sharding
 from sevkit.sources.tables import read_table
 
 #: Shards that training readers open in parallel.
@@ -87,3 +87,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least four fifths of their five-word shingles."""
     return ngram_join.join_similar(documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 400 bytes that stand in several places."""
+    found = repeats.remove_repeats(documents(spark, data_dir), keep_first=False)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
