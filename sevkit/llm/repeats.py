@@ -137,7 +137,8 @@ def _placed(lists: tuple[np.ndarray, np.ndarray], first: int, last: int, offsets
 def _repeated(places: DataFrame, keep_first: bool) -> DataFrame:
     """The (row, at) of ``places`` whose name also stands elsewhere; with ``keep_first``, only
     those with an earlier match. A name in very many places is summed in each task first."""
-    names = places.groupBy("name").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("first")).where("n > 1")
+    first = [F.min(F.struct("row", "at")).alias("first")] if keep_first else []
+    names = places.groupBy("name").agg(F.count("*").alias("n"), *first).where("n > 1")
     both = places.join(names, "name")
     return (both.where(F.struct("row", "at") != F.col("first")) if keep_first else both).select("row", "at")
 
@@ -188,19 +189,23 @@ def remove_repeats(
     marked = cut_lineage(texts.join(marks, "row").select("row", "text", "marks"))
     runs = cut_lineage(marked.mapInArrow(_runs(length), "row bigint, low bigint, high bigint, anchor bigint, content bigint"))
 
-    # Of equal runs one is the earliest; the others repeat it from end to end.
-    contents = runs.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("row", "low", "high")).alias("first"))
-    contents = cut_lineage(contents)
-    copies = runs.join(contents.where("n > 1"), ["anchor", "content"])
+    # Equal runs repeat each other from end to end. The first one stands for all.
+    kinds = runs.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min("row").alias("row"))
+    kinds = runs.join(kinds, ["anchor", "content", "row"]).groupBy("anchor", "content", "row", "n")
+    kinds = cut_lineage(kinds.agg(F.min("low").alias("low"), F.min("high").alias("high")))
+    first = kinds.where("n > 1").select("anchor", "content", F.col("row").alias("r"), F.col("low").alias("l"))
+    copies = runs.join(first, ["anchor", "content"])
     if keep_first:
-        copies = copies.where("row <> first.row or low <> first.low")
-    whole = copies.select("row", F.explode(F.array("low", "high")).alias("at"))
+        copies = copies.where("row <> r or low <> l")
+    whole = copies.groupBy("row").agg(F.concat(F.collect_list("low"), F.collect_list("high")).alias("known"))
 
     # Where runs around one anchor differ, one of each kind is compared start by start.
-    differ = contents.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1" if keep_first else "kinds > 1 and least = 1")
-    open_ = contents.join(differ, "anchor").groupBy("first.row").agg(F.collect_list("first.low").alias("lows"), F.collect_list("first.high").alias("highs"))
+    differ = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
+    differ = differ.where("kinds > 1 or least > 1" if keep_first else "kinds > 1 and least = 1")
+    open_ = kinds.join(differ, "anchor").groupBy("row").agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
     starts = cut_lineage(marked.drop("marks").join(open_, "row").mapInArrow(_starts(length), place))
-    known = _lists(whole.union(_repeated(starts, keep_first)), "known")
+    both = whole.union(_lists(_repeated(starts, keep_first), "known"))
+    known = both.groupBy("row").agg(F.flatten(F.collect_list("known")).alias("known"))
     return texts.join(known, "row", "left").select("doc_id", "text", "known").mapInArrow(
         _without_repeats(length), f"doc_id {docs.schema[id_col].dataType.simpleString()}, n_bytes bigint, spans array<array<bigint>>, kept_sha256 string, kept binary"
     )
