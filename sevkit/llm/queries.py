@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevkit.llm import decontaminate, exact_copies, language, licenses, mixing, ngram_join, repeats, secrets, sharding
+from sevkit.llm import decontaminate, exact_copies, fuzzy_lines, language, licenses, mixing, ngram_join, repeats, secrets, sharding
 from sevkit.sources.tables import read_table
 
 #: Shards that training readers open in parallel.
@@ -94,3 +94,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.remove_repeats(documents(spark, data_dir), keep_first=False)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each document that repeat an earlier line of the corpus, exactly or nearly."""
+    return fuzzy_lines.repeated_lines(documents(spark, data_dir))
