@@ -33,6 +33,9 @@ PERCENT = 80
 #: Shingles that one task sorts at a time.
 TASK_SHINGLES = 3_000_000
 
+#: Shingles that are packed into one set of rows, one row for each part.
+_PACKED_SHINGLES = 1_500_000
+
 _ROWS = 1 << 12
 _TOKEN_BITS = 52
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
@@ -120,28 +123,31 @@ def _shared_shingles(docs: DataFrame, k: int, percent: int, bits: int) -> DataFr
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: set[int] = set()
-            owners, sizes, tokens = [], [], []
-            for _, _, text_of, found, n, prints in _sets(batch, k):
+            held: list[tuple[np.ndarray, ...]] = []
+            for _, last, text_of, found, n, prints in _sets(batch, k):
                 new = np.zeros(len(n), bool)
                 for i, p in enumerate(prints.tolist()):  # equal sets of a batch travel once
                     if p not in seen:
                         seen.add(p)
                         new[i] = True
                 pick = new[text_of]
-                owners.append(prints[text_of[pick]])
-                sizes.append(n[text_of[pick]])
-                tokens.append(found[pick])
-            if owners and sum(map(len, owners)):
-                owner, size, token = map(np.concatenate, (owners, sizes, tokens))
-                part = (token >> low).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                part, owner, size, token = part[order], owner[order], size[order], token[order]
-                # Texts follow one another, so each part holds runs of one owner.
-                head = np.concatenate([[True], (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])])
-                runs = np.diff(np.append(np.flatnonzero(head), len(owner)))
-                lists = _by_part(part[head], parts, {"owner": owner[head], "size": size[head].astype(np.int32), "run": runs.astype(np.int32)})
-                words = _by_part(part, parts, {"token": ((token << (np.uint64(64) - low)) >> np.uint64(32)).astype(np.uint32)})
-                yield pa.RecordBatch.from_arrays([*lists.columns, words.column("token")], [*lists.schema.names, "token"])
+                held.append((prints[text_of[pick]], n[text_of[pick]], found[pick]))
+                if last == len(batch) or sum(len(x[0]) for x in held) > _PACKED_SHINGLES:
+                    owner, size, token = map(np.concatenate, zip(*held))
+                    held = []
+                    if len(owner):
+                        yield pack(owner, size, token)
+
+    def pack(owner: np.ndarray, size: np.ndarray, token: np.ndarray) -> pa.RecordBatch:
+        part = (token >> low).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        part, owner, size, token = part[order], owner[order], size[order], token[order]
+        # Texts follow one another, so each part holds runs of one owner.
+        head = np.concatenate([[True], (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])])
+        runs = np.diff(np.append(np.flatnonzero(head), len(owner)))
+        lists = _by_part(part[head], parts, {"owner": owner[head], "size": size[head].astype(np.int32), "run": runs.astype(np.int32)})
+        words = _by_part(part, parts, {"token": ((token << (np.uint64(64) - low)) >> np.uint64(32)).astype(np.uint32)})
+        return pa.RecordBatch.from_arrays([*lists.columns, words.column("token")], [*lists.schema.names, "token"])
 
     def count(table: pa.Table) -> pa.Table:
         part, runs = table.column("part")[0].as_py(), _column(table, "run", np.int32)

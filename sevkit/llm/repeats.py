@@ -5,8 +5,8 @@ elsewhere. In suffix order, cut off at that depth, equal strings are neighbours:
 smallest position among them is the earlier match of all others, which is what a
 longest-previous-factor array tells. A corpus has as many suffixes as bytes, so only a few take part:
 
-1. Of any 64 starts in a row, the one with the smallest hash is an anchor. Equal strings have equal
-   anchors, so a repeat holds an anchor whose following 337 bytes repeat too.
+1. Of any 96 starts in a row, the one with the smallest hash is an anchor. Equal strings have equal
+   anchors, so a repeat holds an anchor whose following 305 bytes repeat too.
 2. Each such anchor stands for a run of starts. If the whole run and what follows it repeat, every
    start in it does. So does most of any long repeat.
 3. The other runs, at the borders of repeats, are compared start by start with one copy of each
@@ -52,7 +52,7 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
 
 
 def _width(length: int) -> int:
-    return max(1, min(64, length // 3))
+    return max(1, min(96, length // 3))
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -179,12 +179,12 @@ def remove_repeats(
     A byte goes if it lies in a string of ``length`` bytes that also starts elsewhere in any text, overlaps included;
     with ``keep_first``, the earliest of equal strings stays. Strings are judged on the input and never reach
     from one text into the next. They are compared by 64-bit hashes. Null counts as empty; shorter texts stay whole. Repeated rows are
-    repeats of one another. ``docs`` is read several times and must give its rows in the same order each time, as stored tables do.
+    repeats of one another, but with ``keep_first`` those that are equal in id and text keep the same bytes.
     """
     ship_package(docs.sparkSession)
     place = "row bigint, at bigint, name bigint"
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    anchors = cut_lineage(texts.select("row", "text").mapInArrow(_anchors(length), place))
+    texts = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    anchors = texts.select("row", "text").mapInArrow(_anchors(length), place)
     marks = _lists(_repeated(anchors, False), "marks")
     marked = cut_lineage(texts.join(marks, "row").select("row", "text", "marks"))
     runs = cut_lineage(marked.mapInArrow(_runs(length), "row bigint, low bigint, high bigint, anchor bigint, content bigint"))
