@@ -262,36 +262,39 @@ def cost_complexity_prune(tree: pd.DataFrame, alpha: float) -> pd.DataFrame:
     R(t) = impurity(t) * weight(t) / weight(root). While some internal node t has
     g(t) = (R(t) - sum of R over its leaves) / (leaves - 1) <= alpha, the one with
     the smallest g (ties to the smallest node_id) becomes a leaf. Returns the
-    remaining nodes with ``is_leaf``. Runs per tree on an executor."""
+    remaining nodes with ``is_leaf``. A child that the tree lacks counts for nothing,
+    and a node left with a single leaf is not pruned. Runs per tree on an executor."""
     by_id = {int(r.node_id): r for r in tree.itertuples(index=False)}
     root = 0 if 0 in by_id else min(by_id)
     w_root = float(by_id[root].weight) or 1.0
     risk = {k: float(r.impurity) * float(r.weight) / w_root for k, r in by_id.items()}
     children = {
-        k: (int(r.left_id), int(r.right_id))
+        k: [int(c) for c in (r.left_id, r.right_id) if not pd.isna(c) and int(c) in by_id]
         for k, r in by_id.items()
         if r.feature is not None and not pd.isna(r.feature)
     }
+    children = {k: c for k, c in children.items() if c}
     cut: set[int] = set()
 
     def subtree(k):
         if k in cut or k not in children:
             return risk[k], 1
-        a = subtree(children[k][0])
-        b = subtree(children[k][1])
-        return a[0] + b[0], a[1] + b[1]
+        below = [subtree(c) for c in children[k]]
+        return sum(r for r, _ in below), sum(n for _, n in below)
 
     def internal(k, acc):
         if k in children and k not in cut:
             acc.append(k)
-            internal(children[k][0], acc)
-            internal(children[k][1], acc)
+            for child in children[k]:
+                internal(child, acc)
         return acc
 
     while True:
         candidates = []
         for k in internal(root, []):
             leaf_risk, leaves = subtree(k)
+            if leaves < 2:
+                continue
             g = (risk[k] - leaf_risk) / (leaves - 1)
             if g <= alpha:
                 candidates.append((g, k))
@@ -305,8 +308,8 @@ def cost_complexity_prune(tree: pd.DataFrame, alpha: float) -> pd.DataFrame:
         is_leaf = k in cut or k not in children
         kept.append((k, is_leaf))
         if not is_leaf:
-            collect(children[k][0])
-            collect(children[k][1])
+            for child in children[k]:
+                collect(child)
 
     collect(root)
     return pd.DataFrame(kept, columns=["node_id", "is_leaf"])

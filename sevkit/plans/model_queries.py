@@ -169,7 +169,7 @@ def blind_severity_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = blind_rows(spark, data_dir).select("layout", "severity", sev.alias("pred_gi"))
     err = F.when(F.col("severity").isNotNull(), F.col("severity") - F.col("pred_gi"))
     aggs = [
-        F.count(err).alias("pairs"),
+        F.count("severity").alias("pairs"),
         F.count(F.when(F.col("severity").isNull(), F.lit(1))).alias("skipped"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),
@@ -323,10 +323,10 @@ FROM j"""
 
 BLIND_SEVERITY_RMSE_SQL = f"""{_BLIND_SCORED_SQL},
 p AS (SELECT b.layout, b.severity, s.pred_gi, b.severity - s.pred_gi AS e FROM b JOIN scored s ON s.i = b.id),
-agg AS (SELECT layout, count(e) AS pairs, count(*) FILTER (WHERE severity IS NULL) AS skipped,
+agg AS (SELECT layout, count(severity) AS pairs, count(*) FILTER (WHERE severity IS NULL) AS skipped,
                sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae FROM p GROUP BY layout
         UNION ALL
-        SELECT 'all', count(e), count(*) FILTER (WHERE severity IS NULL), sqrt(avg(e * e)), avg(abs(e)) FROM p)
+        SELECT 'all', count(severity), count(*) FILTER (WHERE severity IS NULL), sqrt(avg(e * e)), avg(abs(e)) FROM p)
 SELECT l.layout, coalesce(a.pairs, 0) AS pairs, coalesce(a.skipped, 0) AS skipped, a.rmse, a.mae
 FROM (VALUES ('full'), ('reduced'), ('all')) l(layout) LEFT JOIN agg a USING (layout)"""
 
