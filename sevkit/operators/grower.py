@@ -4,7 +4,8 @@ Rows carry a ``key`` naming the tree they train (a fold, a curve point, a
 forest member...) and a ``w`` weight: a bootstrap count, 1 for a plain row, or
 0 for a row that is only to be scored. At each level one aggregation gives
 every node's statistics, one split search (``splits.best_splits``) gives every
-node's best split, and one join routes the rows to the children. All trees of
+node's best split, and one join routes the rows to the children; the table of a level's
+splits is broadcast while it is small, so that routing moves no rows. All trees of
 a job share these passes, so five folds or two hundred forest members cost the
 same number of jobs as one tree.
 
@@ -22,8 +23,9 @@ every tree, are grown in a single ``applyInPandas`` pass at the end, so deep
 trees cost a few jobs instead of a few jobs per level, while no task ever
 holds more than ``local_rows`` weighted rows of one node.
 
-Node ids are heap numbers: the root is 1 and node k has children 2k and 2k+1,
-so the path to any node is implicit in its id. That allows depths up to 62.
+Where the depth is limited, node ids are heap numbers: the root is 1 and node k has
+children 2k and 2k+1, so the path to any node is implicit in its id. Trees without a
+limit (or with one beyond the 62 levels that fit a number) have running ids.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sevkit import FEATURES
@@ -43,6 +45,8 @@ MAX_HEAP_DEPTH = 62
 MAX_CLASSES = 10_000
 LOCAL_ROWS = 100_000
 LOCAL_SHARE = 0.5
+#: Splits of one level up to which their table (a few numbers each) is broadcast.
+BROADCAST_SPLITS = 100_000
 
 
 def distinct_classes(df: DataFrame, label: str) -> list:
@@ -178,15 +182,9 @@ def grow(
     local = bool(local_rows) and (not draws or key_fmt is not None)
     draw = {"m": config.features_per_node, "seed": config.feature_seed, "key_fmt": key_fmt} if draws else None
     local_pieces: list[DataFrame] = []
-    start = base.withColumn("node", F.lit(1).cast("long"))
-    roots = None
-    if local:
-        key_totals = cut_lineage(
-            weighted.groupBy("key").agg(F.sum("w").alias("_root_n"), F.sum("c").alias("_root_c"))
-        )
-        roots = key_totals.select("key", "_root_n")
-        root_counts = key_totals.select("key", "_root_c")
-    active = cut_lineage(start)
+    heap = config.max_depth is not None and config.max_depth <= MAX_HEAP_DEPTH
+    next_id, width = 2, 1  # running ids: the next free one, and the most nodes a tree has on this level
+    active = base.withColumn("node", F.lit(1).cast("long"))
     node_pieces: list[DataFrame] = []
     leaf_pieces: list[DataFrame] = []
     depth = 0
@@ -206,9 +204,11 @@ def grow(
             ]
         else:
             stat_aggs = [F.sum("w").alias("_n"), F.sum("c").alias("_cnt"), *class_sums(classes, "label", "w")]
+        if depth > 0:
+            stat_aggs += [F.max("_root_n").alias("_root_n"), F.max("_root_c").alias("_root_c")]
         stats = active.groupBy("key", "node").agg(*stat_aggs).filter(F.col("_n") > 0)
-        if roots is None:
-            roots = cut_lineage(stats.select("key", F.col("_n").alias("_root_n")))
+        if depth == 0:
+            stats = stats.withColumns({"_root_n": F.col("_n"), "_root_c": F.col("_cnt")})
 
         may_split = config.max_depth is None or depth < config.max_depth
         if may_split:
@@ -247,7 +247,12 @@ def grow(
                 present = present + (F.col(f"_c{i}") > 0).cast("int")
             constant = present <= 1
             class_weights = F.array(*[F.col(f"_c{i}").cast("double") for i in range(k)])
-        nodes = nodes.join(roots, "key")
+        if heap:
+            left_id = F.col("node") * 2
+        else:
+            # One row per node of this level, which holds only nodes too big for a task.
+            place = F.row_number().over(Window.partitionBy("key").orderBy("node"))
+            left_id = (F.lit(next_id) + 2 * (place - 1)).cast("long")
         splits_here = (
             F.lit(may_split)
             & (F.col("_cnt") >= F.lit(config.min_split))
@@ -255,15 +260,15 @@ def grow(
             & F.col("gain_r").isNotNull()
             & ((F.col("_n") / F.col("_root_n")) * F.col("gain") >= F.lit(config.min_weighted_decrease))
         )
-        record = nodes.select(
+        record = nodes.withColumn("_left", left_id).select(
             "key",
             F.col("node").alias("node_id"),
             F.lit(depth).cast("int").alias("depth"),
             F.when(splits_here, _feature_name(features, F.col("fpos"))).alias("feature"),
             F.when(splits_here, F.col("fpos")).alias("fpos"),
             F.when(splits_here, F.col("threshold")).alias("threshold"),
-            F.when(splits_here, F.col("node") * 2).alias("left_id"),
-            F.when(splits_here, F.col("node") * 2 + 1).alias("right_id"),
+            F.when(splits_here, F.col("_left")).alias("left_id"),
+            F.when(splits_here, F.col("_left") + 1).alias("right_id"),
             F.col("_cnt").cast("bigint").alias("n"),
             n.alias("weight"),
             impurity.alias("impurity"),
@@ -272,25 +277,28 @@ def grow(
             class_weights.alias("class_weights"),
             F.when(splits_here, F.col("left_rows")).alias("_lrows"),
             F.when(splits_here, F.col("right_rows")).alias("_rrows"),
+            "_root_n", "_root_c",
         )
         level = cut_lineage(record)
-        node_pieces.append(level.drop("fpos", "_lrows", "_rrows"))
+        node_pieces.append(level.drop("fpos", "_lrows", "_rrows", "_root_n", "_root_c"))
         splits = level.filter(F.col("fpos").isNotNull()).select(
             "key", F.col("node_id").alias("node"), F.col("fpos").alias("_fpos"), F.col("threshold").alias("_thr"),
-            "_lrows", "_rrows",
+            F.col("left_id").alias("_left"), "_lrows", "_rrows", "_root_n", "_root_c",
         )
         n_split = splits.count()
+        if n_split <= BROADCAST_SPLITS:
+            splits = F.broadcast(splits)
+        active = active.drop("_root_n", "_root_c")
         routed = active.join(splits, ["key", "node"], "left")
         leaf_pieces.append(
             routed.filter(F.col("_fpos").isNull()).select("key", "id", "w", F.col("node").alias("node_id"))
         )
         if n_split == 0:
             break
-        if depth + 1 > MAX_HEAP_DEPTH:
-            raise ValueError(f"tree deeper than {MAX_HEAP_DEPTH} levels; set max_depth")
+        next_id, width = next_id + 2 * width, 2 * n_split
         value = _feature_value(features, F.col("_fpos"))
         go_left = value <= F.col("_thr")
-        child = F.col("node") * 2 + F.when(go_left, F.lit(0)).otherwise(F.lit(1))
+        child = F.col("_left") + F.when(go_left, F.lit(0)).otherwise(F.lit(1))
         moved = routed.filter(F.col("_fpos").isNotNull()).withColumn("node", child)
         if local:
             # The split search already counted each side: small children leave the loop.
@@ -298,17 +306,14 @@ def grow(
             # Small in absolute terms and next to the tree's whole input, so no
             # task ever receives a tree's full training set.
             small = (child_rows <= F.lit(local_rows)) & (child_rows <= F.col("_root_c") * F.lit(LOCAL_SHARE))
-            moved = moved.join(root_counts, "key").withColumn("_small", small).drop("_root_c")
-            local_pieces.append(
-                moved.filter("_small").join(roots, "key").withColumn("depth", F.lit(depth + 1))
-                .drop("_fpos", "_thr", "_lrows", "_rrows", "_small")
-            )
+            moved = moved.withColumn("_small", small)
+            local_pieces.append(moved.filter("_small").withColumn("depth", F.lit(depth + 1)))
             moved = moved.filter(~F.col("_small")).drop("_small")
-        active = cut_lineage(moved.drop("_fpos", "_thr", "_lrows", "_rrows"))
+        active = cut_lineage(moved.drop("_fpos", "_thr", "_left", "_lrows", "_rrows"))
         depth += 1
 
     if local_pieces:
-        finished = _finish_locally(local_pieces, config, features, regression, classes, center, draw)
+        finished = _finish_locally(local_pieces, config, features, regression, classes, center, draw, heap)
         node_pieces.append(finished.filter(F.col("kind") == "node"))
         leaf_pieces.append(finished.filter(F.col("kind") == "leaf").select("key", "id", "w", "node_id"))
     node_cols = ["key", "node_id", "depth", "feature", "threshold", "left_id", "right_id", "n", "weight",
@@ -323,7 +328,7 @@ def grow(
 
 
 def _finish_locally(pieces, config: TreeConfig, features, regression: bool, classes, center: float,
-                    draw: dict | None) -> DataFrame:
+                    draw: dict | None, heap: bool) -> DataFrame:
     """Grow every small subtree in one pass: one pandas group per (key, node)."""
     target = "y" if regression else "label"
     cols = ["key", "node", "depth", "_root_n", "id", *features, target, "w", "c"]
@@ -339,7 +344,7 @@ def _finish_locally(pieces, config: TreeConfig, features, regression: bool, clas
         "criterion": config.criterion, "max_depth": config.max_depth, "min_split": config.min_split,
         "min_leaf": config.min_leaf, "digits": config.digits, "threshold": config.threshold,
         "min_weighted_decrease": config.min_weighted_decrease, "center": center,
-        "max_heap_depth": MAX_HEAP_DEPTH, "columns": columns, "draw": draw,
+        "heap": heap, "columns": columns, "draw": draw,
     }
 
     def run(pdf):

@@ -10,14 +10,17 @@ rules: candidate thresholds at distinct observed values (or midpoints), both
 sides at least ``min_leaf`` weighted rows, gains rounded to ``digits`` decimals,
 ties to the earlier feature and then the smaller value, positive gain only.
 
-Node ids continue the heap numbering of the distributed part (children of k
-are 2k and 2k + 1). Rows of weight 0 are routed but never counted, so held-out
+All nodes of a level are searched together: rows are sorted by node and value, and
+running sums restart at each node, so the cost follows the rows, not the nodes.
+
+Node ids continue the numbering of the distributed part: heap numbers (children of k
+are 2k and 2k + 1) where the depth is limited, else running numbers above the
+subtree's own id. Rows of weight 0 are routed but never counted, so held-out
 rows come out with the leaf they reach.
 """
 
 from __future__ import annotations
 
-import math
 import struct
 
 import numpy as np
@@ -54,167 +57,152 @@ def drawn_features(draw: dict, key, node: int, n_features: int) -> list[int]:
     return out
 
 
-def _impurity_cls(counts: np.ndarray, n: float, criterion: str) -> float:
-    if n <= 0:
-        return 0.0
-    p = counts / n
-    if criterion == "entropy":
-        p = p[counts > 0]
-        return float(-(p * np.log2(p + EPS_ENTROPY)).sum())
-    return float(1.0 - (p * p).sum())
-
-
-def _best_split(x, y, w, c, onehot, params, candidates):
-    """(fpos, threshold, left_n, right_n, gain, gain_r) or None for one node."""
-    regression = params["regression"]
-    min_leaf = params["min_leaf"]
-    digits = params["digits"]
-    best = None
-    for f in candidates:
-        order = np.argsort(x[:, f], kind="stable")
+#: Distance of running node ids within a subtree; ids of the distributed part stay below it.
+LOCAL_ID_STEP = 1 << 32
+
+
+NODE_COLUMNS = ("node_id", "depth", "feature", "threshold", "left_id", "right_id", "n", "weight", "impurity", "gain", "prediction")
+
+
+def _entropy(counts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    p = counts / n[:, None]
+    return -np.where(counts > 0, p * np.log2(p + EPS_ENTROPY), 0.0).sum(axis=1)
+
+
+def _best_splits(x, seg, w, c, y, onehot, drawn, params):
+    """(fpos, threshold, gain, rounded gain) of each node's best split; fpos is -1 where there is none.
+
+    ``seg`` numbers the node of each row, in ascending order; ``y`` is centred on the node's
+    mean. ``drawn`` tells for each node and feature whether it may be used."""
+    nodes = int(seg[-1]) + 1
+    scale, regression = 10.0 ** params["digits"], params["regression"]
+    fpos, threshold = np.full(nodes, -1), np.full(nodes, np.nan)
+    gains, rounded = np.zeros(nodes), np.zeros(nodes)
+    ends = np.searchsorted(seg, np.arange(nodes), side="right") - 1
+    sums = (w * y)[:, None] if regression else onehot * w[:, None]
+
+    def running(values, order, last, at):
+        """Sums over each node's rows up to its distinct values, and over the whole node."""
+        total = np.cumsum(values[order], axis=0)
+        before = np.concatenate([np.zeros_like(total[:1]), total[ends[:-1]]])
+        return total[last] - before[at], (total[ends] - before)[at]
+
+    for f in range(x.shape[1]):
+        order = np.lexsort((x[:, f], seg))
         xs = x[order, f]
-        ws = w[order]
-        # Last index of every distinct value: candidate "x <= v" boundaries.
-        last = np.flatnonzero(np.r_[xs[1:] != xs[:-1], True])
-        cw = np.cumsum(ws)[last]
-        tn = cw[-1]
-        ln = cw[:-1]
-        rn = tn - ln
-        if len(ln) == 0:
+        last = np.flatnonzero(np.append((xs[1:] != xs[:-1]) | (seg[1:] != seg[:-1]), True))
+        inner = np.append(seg[last[1:]] == seg[last[:-1]], False)  # a node's largest value splits nothing off
+        nexts = xs[np.append(last[1:], last[-1])][inner]
+        last = last[inner]
+        at = seg[last]
+        (ln, tn), (lk, tk), (ls, ts) = (running(v, order, last, at) for v in (w, c, sums))
+        rn, rs = tn - ln, ts - ls
+        ok = (lk >= params["min_leaf"]) & (tk - lk >= params["min_leaf"]) & drawn[at, f]
+        at, last, nexts, ln, rn, tn, ls, rs, ts = (v[ok] for v in (at, last, nexts, ln, rn, tn, ls, rs, ts))
+        if len(at) == 0:
             continue
-        ck = np.cumsum(c[order])[last]
-        lk = ck[:-1]
-        rk = ck[-1] - lk
-        if regression:
-            cs = np.cumsum(ws * y[order])[last]
-            ts = cs[-1]
-            ls = cs[:-1]
-            rs = ts - ls
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gain = (ls * ls / ln + rs * rs / rn - ts * ts / tn) / tn
+        if not regression and params["criterion"] == "entropy":
+            gain = _entropy(ts, tn) - ln / tn * _entropy(ls, ln) - rn / tn * _entropy(rs, rn)
         else:
-            cc = np.cumsum(onehot[order] * ws[:, None], axis=0)[last]
-            tc = cc[-1]
-            lc = cc[:-1]
-            rc = tc - lc
-            with np.errstate(divide="ignore", invalid="ignore"):
-                if params["criterion"] == "entropy":
-                    def ent(c, n):
-                        p = c / n[:, None]
-                        return -np.where(c > 0, p * np.log2(p + EPS_ENTROPY), 0.0).sum(axis=1)
-
-                    tcn = np.full(len(ln), tn)
-                    gain = ent(np.broadcast_to(tc, lc.shape), tcn) - ln / tn * ent(lc, ln) - rn / tn * ent(rc, rn)
-                else:
-                    gain = ((lc * lc).sum(axis=1) / ln + (rc * rc).sum(axis=1) / rn - (tc * tc).sum() / tn) / tn
-        values = xs[last[:-1]]
-        nexts = xs[last[1:]]
-        ok = (lk >= min_leaf) & (rk >= min_leaf)
-        if not ok.any():
-            continue
-        gain_r = np.round(gain, digits)
-        gain_r = np.where(ok & np.isfinite(gain_r), gain_r, -np.inf)
-        i = int(np.argmax(gain_r))  # first maximum: the smallest value among ties
-        if not gain_r[i] > 0:
-            continue
-        if best is None or gain_r[i] > best[5]:
-            thr = values[i] if params["threshold"] == "observed" else (values[i] + nexts[i]) / 2
-            best = (f, float(thr), float(lk[i]), float(rk[i]), float(gain[i]), float(gain_r[i]))
-    return best
+            gain = ((ls * ls).sum(axis=1) / ln + (rs * rs).sum(axis=1) / rn - (ts * ts).sum(axis=1) / tn) / tn
+        gain_r = np.floor(gain * scale + 0.5)
+        heads = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+        most = np.zeros(nodes)
+        most[at[heads]] = np.maximum.reduceat(gain_r, heads)
+        top = np.flatnonzero((gain_r == most[at]) & (gain_r > rounded[at]))
+        top = top[np.append(True, at[top][1:] != at[top][:-1])] if len(top) else top  # the smallest value among ties
+        node = at[top]
+        value = xs[last[top]]
+        fpos[node], gains[node], rounded[node] = f, gain[top], gain_r[top]
+        threshold[node] = value if params["threshold"] == "observed" else (value + nexts[top]) / 2
+    return fpos, threshold, gains, rounded
 
 
 def grow_subtrees(pdf: pd.DataFrame, params: dict) -> pd.DataFrame:
     """Grow the subtree of one (key, node) group. ``pdf`` holds the node's rows
     (id, features, y or label, w, and the constant columns key, node, depth,
     root_n). Returns node rows and leaf rows in one frame, told apart by ``kind``."""
-    features = params["features"]
-    regression = params["regression"]
-    classes = params["classes"]
-    max_depth = params["max_depth"]
-    key = pdf["key"].iloc[0]
-    root_node = int(pdf["node"].iloc[0])
-    root_depth = int(pdf["depth"].iloc[0])
+    features, regression, classes = params["features"], params["regression"], np.array(params["classes"])
+    key, root, depth = pdf["key"].iloc[0], int(pdf["node"].iloc[0]), int(pdf["depth"].iloc[0])
     root_n = float(pdf["root_n"].iloc[0])
-    x = pdf[features].to_numpy(dtype=float)
-    w = pdf["w"].to_numpy(dtype=float)
-    c = pdf["c"].to_numpy(dtype=float)
-    ids = pdf["id"].to_numpy()
-    if regression:
-        y = pdf["y"].to_numpy(dtype=float)
-        onehot = None
-    else:
-        labels = pdf["label"].to_numpy()
-        onehot = np.stack([(labels == c).astype(float) for c in classes], axis=1) if classes else np.zeros((len(pdf), 0))
-        y = None
-
-    node_rows = []
-    leaf_idx: list[np.ndarray] = []
-    leaf_node: list[int] = []
-    stack = [(root_node, root_depth, np.arange(len(pdf)))]
-    while stack:
-        node, depth, idx = stack.pop()
-        wi = w[idx]
-        pos = wi > 0
-        n = float(wi.sum())
-        cnt = float(c[idx].sum())
-        if n <= 0:
-            # Only held-out rows reach here: nothing to grow, nothing to record.
-            continue
+    x, w, c = pdf[features].to_numpy(dtype=float), pdf["w"].to_numpy(dtype=float), pdf["c"].to_numpy(dtype=float)
+    y = pdf["y"].to_numpy(dtype=float) if regression else None
+    onehot = None if regression else (pdf["label"].to_numpy()[:, None] == classes[None, :]).astype(float)
+    names, made = np.array([*features, None], dtype=object), 1
+
+    rows = np.arange(len(pdf))  # the rows of the current level, ordered by node
+    seg = np.zeros(len(pdf), np.int64)
+    node_ids = np.array([root], np.int64)
+    levels, weights, leaf_rows, leaf_ids = [], [], [], []
+    while len(node_ids) and w[rows].any():
+        k = len(node_ids)
+        keep = w[rows] > 0
+        used, at = rows[keep], seg[keep]
+        n, cnt = np.bincount(at, w[used], k), np.bincount(at, c[used], k)
+        centred = None
         if regression:
-            yi = y[idx]
-            s = float((wi * yi).sum())
-            ss = float((wi * yi * yi).sum())
-            impurity = max(0.0, ss / n - (s / n) * (s / n))
-            prediction = s / n + params["center"]
-            constant = yi[pos].min() == yi[pos].max()
-            class_weights = None
+            mean = np.bincount(at, w[used] * y[used], k) / n
+            centred = y[used] - mean[at]
+            impurity = np.bincount(at, w[used] * centred * centred, k) / n
+            heads = np.searchsorted(at, np.arange(k))
+            constant = np.minimum.reduceat(y[used], heads) == np.maximum.reduceat(y[used], heads)
+            prediction, class_weights = mean + params["center"], [None] * k
         else:
-            counts = (onehot[idx] * wi[:, None]).sum(axis=0)
-            impurity = _impurity_cls(counts, n, params["criterion"])
-            prediction = float(classes[int(np.argmax(counts))]) if len(classes) else None
-            constant = int((counts > 0).sum()) <= 1
-            class_weights = counts.tolist()
-        may_split = max_depth is None or depth < max_depth
-        split = None
-        if may_split and cnt >= params["min_split"] and not constant:
-            keep = idx[pos]
-            candidates = (
-                drawn_features(params["draw"], key, node, len(features)) if params.get("draw")
-                else range(len(features))
+            counts = np.stack([np.bincount(at, w[used] * onehot[used, i], k) for i in range(len(classes))], axis=1)
+            p = counts / n[:, None]
+            impurity = _entropy(counts, n) if params["criterion"] == "entropy" else 1.0 - (p * p).sum(axis=1)
+            constant = (counts > 0).sum(axis=1) <= 1
+            prediction, class_weights = classes[counts.argmax(axis=1)].astype(float), counts.tolist()
+
+        fpos, threshold, gain = np.full(k, -1), np.full(k, np.nan), np.zeros(k)
+        open_ = (cnt >= params["min_split"]) & ~constant & (params["max_depth"] is None or depth < params["max_depth"])
+        if open_.any():
+            drawn = np.ones((int(open_.sum()), len(features)), bool)
+            if params.get("draw"):
+                drawn[:] = False
+                for i, node in enumerate(node_ids[open_]):
+                    drawn[i, drawn_features(params["draw"], key, int(node), len(features))] = True
+            some = open_[at]
+            part = used[some]
+            fpos[open_], threshold[open_], gain[open_], _ = _best_splits(
+                x[part], (np.cumsum(open_) - 1)[at[some]], w[part], c[part], None if centred is None else centred[some],
+                None if onehot is None else onehot[part], drawn, params,
             )
-            split = _best_split(x[keep], None if y is None else y[keep], w[keep], c[keep],
-                                None if onehot is None else onehot[keep], params, candidates)
-            if split is not None and (n / root_n) * split[4] < params["min_weighted_decrease"]:
-                split = None
-        if split is None:
-            node_rows.append((node, depth, None, None, None, None, cnt, n, impurity, None, prediction, class_weights))
-            leaf_idx.append(idx)
-            leaf_node.append(node)
-            continue
-        if depth + 1 > params["max_heap_depth"]:
-            raise ValueError(f"tree deeper than {params['max_heap_depth']} levels; set max_depth")
-        f, thr, _ln, _rn, gain, _gr = split
-        node_rows.append((node, depth, features[f], thr, 2 * node, 2 * node + 1, cnt, n, impurity, gain, prediction,
-                          class_weights))
-        go_left = x[idx, f] <= thr
-        stack.append((2 * node + 1, depth + 1, idx[~go_left]))
-        stack.append((2 * node, depth + 1, idx[go_left]))
-
-    nodes = pd.DataFrame(
-        node_rows,
-        columns=["node_id", "depth", "feature", "threshold", "left_id", "right_id", "n", "weight", "impurity", "gain",
-                 "prediction", "class_weights"],
-    )
-    nodes["kind"] = "node"
-    nodes["n"] = nodes["n"].round().astype("int64")
-    if leaf_idx:
-        at = np.concatenate(leaf_idx)
-        leaf_ids = np.repeat(np.array(leaf_node, dtype=np.int64), [len(i) for i in leaf_idx])
-    else:
-        at, leaf_ids = np.array([], dtype=np.int64), np.array([], dtype=np.int64)
-    leaves = pd.DataFrame({"id": ids[at], "w": w[at], "node_id": leaf_ids})
-    leaves["kind"] = "leaf"
-    out = pd.concat([nodes, leaves], ignore_index=True)
+            fpos[n / root_n * gain < params["min_weighted_decrease"]] = -1
+        split = fpos >= 0
+        order = np.cumsum(split) - 1
+        if params["heap"]:
+            left, right = 2 * node_ids, 2 * node_ids + 1
+        else:
+            left = root + LOCAL_ID_STEP * (made + 2 * order)
+            right = left + LOCAL_ID_STEP
+            made += 2 * int(split.sum())
+        levels.append((
+            node_ids, np.full(k, depth), names[fpos], np.where(split, threshold, np.nan), left, right, np.rint(cnt).astype(np.int64),
+            n, impurity, np.where(split, gain, np.nan), prediction, split,
+        ))
+        weights += class_weights
+
+        stays = ~split[seg]
+        leaf_rows.append(rows[stays])
+        leaf_ids.append(node_ids[seg[stays]])
+        rows, seg = rows[~stays], seg[~stays]
+        child = 2 * order[seg] + ~(x[rows, fpos[seg]] <= threshold[seg])
+        by_child = np.argsort(child, kind="stable")
+        rows, seg = rows[by_child], child[by_child]
+        node_ids = np.stack([left[split], right[split]], axis=1).ravel()
+        depth += 1
+
+    if not levels:  # only held-out rows: nothing to grow
+        return pd.DataFrame(columns=params["columns"])
+    *columns, split = (np.concatenate(column) for column in zip(*levels))
+    nodes = pd.DataFrame(dict(zip(NODE_COLUMNS, columns)))
+    nodes["class_weights"] = weights
+    for side in ("left_id", "right_id"):
+        nodes[side] = nodes[side].astype("Int64").where(split)
+    at = np.concatenate(leaf_rows)
+    leaves = pd.DataFrame({"id": pdf["id"].to_numpy()[at], "w": w[at], "node_id": np.concatenate(leaf_ids)})
+    out = pd.concat([nodes.assign(kind="node"), leaves.assign(kind="leaf")], ignore_index=True)
     out["key"] = key
     for col in ("left_id", "right_id", "node_id", "depth", "n"):
         out[col] = out[col].astype("Int64")
@@ -231,6 +219,3 @@ def subtree_schema(key_type: str, id_type: str) -> tuple[str, list[str]]:
     ]
     return ", ".join(f"{c} {t}" for c, t in cols), [c for c, _ in cols]
 
-
-def is_finite(v) -> bool:
-    return v is not None and not (isinstance(v, float) and math.isnan(v))

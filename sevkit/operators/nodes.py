@@ -13,6 +13,7 @@ statistics are DataFrame jobs over the node table itself.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 
 import pandas as pd
@@ -36,8 +37,8 @@ def model_nodes(nodes: DataFrame, model_name: str, tree_id: int | None = None) -
 def collect_trees(nodes: DataFrame, max_nodes: int = MAX_COMPILED_NODES) -> dict[int, dict[int, dict]]:
     """Bring a model's nodes to the driver as {tree_id: {node_id: row}}.
 
-    Only used for models whose node count is checked to be small; larger models
-    are scored by the distributed routing of the training job instead."""
+    Only used for models whose node count is checked to be small; ``forest_scoring``
+    scores with larger ones."""
     rows = nodes.select(
         "tree_id", "node_id", "feature", "threshold", "left_id", "right_id", "prediction"
     ).limit(max_nodes + 1).collect()
@@ -256,12 +257,12 @@ def node_statistics(
     )
 
 
-def cost_complexity_prune(tree: pd.DataFrame, alpha: float) -> pd.DataFrame:
+def cost_complexity_prune(tree: pd.DataFrame, alpha: float, digits: int | None = None) -> pd.DataFrame:
     """Weakest-link pruning of one tree (a pandas frame of its nodes).
 
     R(t) = impurity(t) * weight(t) / weight(root). While some internal node t has
     g(t) = (R(t) - sum of R over its leaves) / (leaves - 1) <= alpha, the one with
-    the smallest g (ties to the smallest node_id) becomes a leaf. Returns the
+    the smallest g (ties to the smallest node_id) becomes a leaf. ``digits`` rounds g first. Returns the
     remaining nodes with ``is_leaf``. A child that the tree lacks counts for nothing,
     and a node left with a single leaf is not pruned. Runs per tree on an executor."""
     by_id = {int(r.node_id): r for r in tree.itertuples(index=False)}
@@ -274,45 +275,43 @@ def cost_complexity_prune(tree: pd.DataFrame, alpha: float) -> pd.DataFrame:
         if r.feature is not None and not pd.isna(r.feature)
     }
     children = {k: c for k, c in children.items() if c}
-    cut: set[int] = set()
-
-    def subtree(k):
-        if k in cut or k not in children:
-            return risk[k], 1
-        below = [subtree(c) for c in children[k]]
-        return sum(r for r, _ in below), sum(n for _, n in below)
-
-    def internal(k, acc):
-        if k in children and k not in cut:
-            acc.append(k)
-            for child in children[k]:
-                internal(child, acc)
-        return acc
-
-    while True:
-        candidates = []
-        for k in internal(root, []):
-            leaf_risk, leaves = subtree(k)
-            if leaves < 2:
-                continue
+    parent = {c: k for k, below in children.items() for c in below}
+    order = [root]  # parents before children
+    for k in order:
+        order += children.get(k, [])
+    below = {k: (risk[k], 1) for k in order}  # risk and number of the leaves under each node
+    link: dict[int, float] = {}
+
+    def update(k: int) -> None:
+        below[k] = tuple(map(sum, zip(*(below[c] for c in children[k]))))
+        leaf_risk, leaves = below[k]
+        link.pop(k, None)
+        if leaves > 1:
             g = (risk[k] - leaf_risk) / (leaves - 1)
-            if g <= alpha:
-                candidates.append((g, k))
-        if not candidates:
-            break
-        cut.add(min(candidates)[1])
-
-    kept = []
-
-    def collect(k):
-        is_leaf = k in cut or k not in children
-        kept.append((k, is_leaf))
-        if not is_leaf:
-            for child in children[k]:
-                collect(child)
-
-    collect(root)
-    return pd.DataFrame(kept, columns=["node_id", "is_leaf"])
+            link[k] = g if digits is None else round(g, digits)
+            heapq.heappush(weakest, (link[k], k))
+
+    weakest: list[tuple[float, int]] = []
+    for k in reversed(order):
+        if k in children:
+            update(k)
+    while weakest and weakest[0][0] <= alpha:
+        g, k = heapq.heappop(weakest)
+        if link.get(k) != g:  # has changed or gone since
+            continue
+        gone = [k]
+        for node in gone:
+            gone += children.pop(node, [])
+            link.pop(node, None)
+        below[k] = (risk[k], 1)
+        while k in parent:
+            k = parent[k]
+            update(k)
+
+    kept = [root]
+    for k in kept:
+        kept += children.get(k, [])
+    return pd.DataFrame({"node_id": kept, "is_leaf": [k not in children for k in kept]})
 
 
 def best_first_cap(tree: pd.DataFrame, max_leaves: int) -> set[int]:

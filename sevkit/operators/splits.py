@@ -13,7 +13,7 @@ at global quantile edges; prefix sums are then taken within each (group,
 feature, bucket) and offset by the totals of the buckets before it, so no task
 holds more than one bucket of one group. The result is identical.
 
-Gains are compared after rounding (default 9 decimals): the highest wins, ties
+Gains are compared after rounding (default 9 decimals, halves up; ``gain_r`` counts units of the last one): the highest wins, ties
 go to the earlier feature, then to the smaller threshold. Only positive rounded
 gains are accepted.
 """
@@ -198,7 +198,7 @@ def best_splits(
         lk.cast("bigint").alias("left_rows"),
         rk.cast("bigint").alias("right_rows"),
         gain.alias("gain"),
-    ).withColumn("gain_r", F.round("gain", spec.digits)).filter(F.col("gain_r") > 0)
+    ).withColumn("gain_r", F.floor(F.col("gain") * F.lit(10.0**spec.digits) + 0.5)).filter(F.col("gain_r") > 0)
     best = scored.groupBy(*keys).agg(
         F.min(
             F.struct(
@@ -219,10 +219,12 @@ def best_splits(
     )
 
 
-def value_edges_for(rows: DataFrame, features: Sequence[str], n_rows: int, rows_per_bucket: int = 1 << 20) -> dict[str, list[float]] | None:
-    """Global quantile edges per feature when the data is large enough that one
-    window partition per (group, feature) would be too big; None otherwise."""
-    n_buckets = min(4096, n_rows // rows_per_bucket)
+def value_edges_for(
+    rows: DataFrame, features: Sequence[str], n_rows: int, rows_per_bucket: int = 1 << 20, least: int = 1
+) -> dict[str, list[float]] | None:
+    """Global quantile edges per feature, for at least ``least`` buckets, when the data is large
+    enough that one window partition per (group, feature) would be too big; None otherwise."""
+    n_buckets = min(4096, max(least, n_rows // rows_per_bucket))
     if n_buckets < 2:
         return None
     return {f: quantile_edges(rows, f, n_buckets) for f in features}

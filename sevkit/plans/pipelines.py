@@ -168,48 +168,6 @@ def tree_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.frame(spark)
 
 
-# The forest job's presets (see forest_queries) and its cross-validation.
-CV_FOLDS, CV_SEED = 5, 77
-
-
-def _forest_cv(spark: SparkSession, labeled: DataFrame, config: TreeConfig, n_trees: int, seed: int,
-               target: str, stratified: bool) -> DataFrame:
-    """Refit the forest on each fold's complement of the whole table; every
-    (fold, tree) pair is one key of a single level-wise growth job. Returns the
-    per-fold metric: rmse (regression) or accuracy (classification)."""
-    if stratified:
-        folds = sampling.stratified_kfold_assignment(labeled, CV_FOLDS, CV_SEED)
-    else:
-        folds = sampling.kfold_assignment(labeled, CV_FOLDS, CV_SEED)
-    draws = []
-    for k in range(CV_FOLDS):
-        train = folds.filter(F.col("fold") != k)
-        drawn = sampling.bootstrap_weights(train.select("id"), n_trees, seed + 1000 * k)
-        draws.append(drawn.withColumn("key", F.lit(k * n_trees) + F.col("tree_id")))
-    drawn = draws[0]
-    for d in draws[1:]:
-        drawn = drawn.unionByName(d)
-    rows = drawn.join(folds.select("id", *FEATURES, target), "id").select(
-        "key", "id", *FEATURES, target, F.col("weight").alias("w"))
-    held = folds.select(
-        "fold", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("_t"), "id", *FEATURES, target
-    ).select((F.col("fold") * n_trees + F.col("_t")).alias("key"), "id", *FEATURES, target).withColumn(
-        "w", F.lit(0).cast("long"))
-    grown = grow(rows.unionByName(held), config)
-    scored = grown.scored().filter(F.col("w") == 0).withColumn("fold", (F.col("key") / n_trees).cast("int"))
-    truth = folds.select("id", target)
-    if target == "severity":
-        per_row = scored.groupBy("fold", "id").agg(F.avg("prediction").alias("pred"))
-        err = F.col("severity") - F.col("pred")
-        return per_row.join(truth, "id").groupBy("fold").agg(F.sqrt(F.avg(err * err)).alias("metric"))
-    votes = scored.groupBy("fold", "id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("key").alias("k"), F.col("prediction").cast("int").alias("v"))))
-        .alias("_v"))
-    vote = N.hard_vote(F.transform("_v", lambda x: x["v"]))
-    return votes.select("fold", "id", vote["cls"].alias("pred")).join(truth, "id").groupBy("fold").agg(
-        F.avg((F.col("pred") == F.col("label")).cast("double")).alias("metric"))
-
-
 def forest_experiment_run(spark: SparkSession, data_dir: str, cross_validate: bool = True) -> DataFrame:
     """Forest job: profile the table, stratified 80/20 split, fit the regression
     and classification forest presets with held-out rows scored by every tree,
@@ -255,19 +213,11 @@ def forest_experiment_run(spark: SparkSession, data_dir: str, cross_validate: bo
     s.stage("importances")
 
     if cross_validate:
-        labeled = labeled_rows(obs)
-        for name, cfg, n_trees, seed, target, strat in (
-            ("regressor", forest_queries.FOREST_REGRESSOR, forest_queries.REGRESSOR_TREES,
-             forest_queries.REGRESSOR_SEED, "severity", False),
-            ("classifier", forest_queries.FOREST_CLASSIFIER, forest_queries.CLASSIFIER_TREES,
-             forest_queries.CLASSIFIER_SEED, "label", True),
-        ):
-            rows = labeled.filter(F.col(target).isNotNull())
-            cv = _forest_cv(spark, rows, cfg, n_trees, seed, target, strat)
-            r = cv.agg(F.avg("metric").alias("m"), F.stddev_pop("metric").alias("sd")).first()
-            s.add(name, "cv_mean", r["m"])
-            s.add(name, "cv_std", r["sd"])
-            s.stage(f"cross_validate_{name}")
+        for r in forest_queries.cv_forests(spark, data_dir).where("fold is null").collect():  # one row per task
+            name = "regressor" if r["task"] == "regression" else "classifier"
+            s.add(name, "cv_mean", r["score"])
+            s.add(name, "cv_std", r["score_std"])
+        s.stage("cross_validate")
     return s.frame(spark)
 
 

@@ -31,6 +31,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/sevkit-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_table(spark: SparkSession) -> str:
+    """The run table that experiments append to: the folder that ``spark.sevkit.runTable``
+    names, else one beside the checkpoints."""
+    return spark.conf.get("spark.sevkit.runTable", None) or f"{checkpoint_root(spark)}/sevkit-runs"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and drop its lineage."""
     checkpoint_root(df.sparkSession)

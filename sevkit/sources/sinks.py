@@ -50,15 +50,15 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Versions of a table folder whose write finished (they hold _SUCCESS)."""
+def committed_versions(spark: SparkSession, table: str, key: str = "version") -> list[int]:
+    """Numbers of the folders ``key=<n>`` in a table folder whose write finished (they hold _SUCCESS)."""
     fs, root = _fs(spark, table)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith(f"{key}=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 

@@ -1,16 +1,13 @@
 """Restartable streaming scoring of blind lines with stored trees.
 
-Each micro-batch parses blind lines as the batch ingestion does, keeps per id
-the valid line with the smallest ``line_id``, drops ids that an earlier batch
-already emitted, scores the rest with the stored severity and class trees (a
-compiled, code-generated projection) and appends them to
-``out_dir/batch_id=<n>``.
-
-The set of ids already emitted lives in the checkpoint folder
-(``<checkpoint>/emitted/batch_id=<n>``), beside Spark's own offsets and commits.
-A batch only looks at emitted ids of earlier batches and replaces its own
-folders on replay, so a restart after a failure at any point neither loses
-nor doubles a row.
+Blind lines are parsed as the batch ingestion does and scored by the stored severity and
+class trees (a compiled, code-generated projection). Spark's keyed state remembers for each id
+the batches that first and last held it. An id is new if these are the same batch; then the
+prediction for its valid line with the smallest ``line_id`` is written to
+``out_dir/batch_id=<n>``. State and progress are in the checkpoint folder, and a replayed batch
+has the same time and writes the same folder again, so a stop at any point neither loses nor
+doubles a row. The state holds one small row per id; for very many ids, choose the
+RocksDB state store.
 """
 
 from __future__ import annotations
@@ -21,22 +18,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sevkit.session import checkpoint_root
 from sevkit.sources import lines as L
-from sevkit.streaming.ingest import _exists, line_stream
+from sevkit.sources.sinks import committed_versions
+from sevkit.streaming.ingest import line_stream
+
+SCORED_SCHEMA = "i bigint, pred_gi double, pred_yi int"
+
+
+def scored_ids(lines: DataFrame, severity: Column, klass: Column) -> DataFrame:
+    """Per id of a stream of blind lines: the prediction for its first line, and the times of the
+    first and the last batch that held the id."""
+    valid = L.classify_blind_lines(lines).filter(F.col("kind") == L.KIND_VALID)
+    scored = valid.select("id", "line_id", severity.alias("pred_gi"), klass.cast("int").alias("pred_yi"), F.current_timestamp().alias("batch"))
+    return scored.groupBy("id").agg(
+        F.min(F.struct("line_id", "pred_gi", "pred_yi")).alias("best"), F.min("batch").alias("first"), F.max("batch").alias("last"))
 
 
-def score_batch(
-    batch: DataFrame, batch_id: int, out_dir: str, emitted_dir: str, severity: Column, klass: Column
-) -> None:
-    spark = batch.sparkSession
-    valid = L.classify_blind_lines(batch).filter(F.col("kind") == L.KIND_VALID)
-    first = L.first_blind_versions(valid)
-    if _exists(spark, emitted_dir):
-        seen = spark.read.parquet(emitted_dir).filter(F.col("batch_id") < batch_id).select("id")
-        first = first.join(seen, "id", "left_anti")
-    scored = first.select(F.col("id").alias("i"), severity.alias("pred_gi"), klass.cast("int").alias("pred_yi"))
-    scored = scored.checkpoint(eager=True)
-    scored.select(F.col("i").alias("id")).write.mode("overwrite").parquet(f"{emitted_dir}/batch_id={batch_id}")
-    scored.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+def write_new(ids: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Write the predictions of the ids that no earlier batch held."""
+    new = ids.where("first = last").select(F.col("id").alias("i"), "best.pred_gi", "best.pred_yi")
+    new.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
 
 def start_blind_scoring(
@@ -54,15 +54,13 @@ def start_blind_scoring(
     ``severity`` and ``klass`` are the compiled tree expressions
     (``sevkit.operators.nodes.tree_prediction``)."""
     checkpoint_root(spark)
-    emitted = f"{checkpoint_dir.rstrip('/')}/emitted"
-    lines = line_stream(spark, source, files_per_batch)
-    writer = lines.writeStream.foreachBatch(
-        lambda df, bid: score_batch(df, bid, out_dir, emitted, severity, klass)
-    ).option("checkpointLocation", checkpoint_dir)
+    ids = scored_ids(line_stream(spark, source, files_per_batch), severity, klass)
+    writer = ids.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_new(df, bid, out_dir)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All predictions appended so far: i, pred_gi, pred_yi."""
-    return spark.read.parquet(out_dir).select("i", "pred_gi", "pred_yi")
+    """All predictions of complete batches so far: i, pred_gi, pred_yi."""
+    paths = [f"{out_dir}/batch_id={n}" for n in committed_versions(spark, out_dir, "batch_id")]
+    return spark.read.schema(SCORED_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], SCORED_SCHEMA)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sevkit.operators import nodes as N
 from sevkit.sources import lines as L
+from sevkit.sources.sinks import committed_versions
 from sevkit.sources.tables import LINE_SCHEMA
 from sevkit.streaming import ingest, scoring
 
@@ -62,9 +63,9 @@ def test_labeled_stream_restart_equals_batch(spark):
 
     _copy(staged, ["part0", "part1"], source)
     args = (f"{work}/table", f"{work}/quarantine", f"{work}/ckpt")
-    ingest.start_labeled_ingest(spark, source, *args, files_per_batch=1, n_buckets=4).awaitTermination()
+    ingest.start_labeled_ingest(spark, source, *args, files_per_batch=1).awaitTermination()
     _copy(staged, ["part2", "part3"], source)
-    ingest.start_labeled_ingest(spark, source, *args, files_per_batch=1, n_buckets=4).awaitTermination()
+    ingest.start_labeled_ingest(spark, source, *args, files_per_batch=1).awaitTermination()
 
     got = ingest.read_clean_table(spark, f"{work}/table")
     assert got.count() == want.count() == 4
@@ -114,3 +115,31 @@ def test_blind_stream_emits_each_id_once(spark):
     scoring.start_blind_scoring(spark, source, *args, files_per_batch=1).awaitTermination()
     got = sorted((r["i"], r["pred_gi"]) for r in scoring.read_scored(spark, f"{work}/out").collect())
     assert got == [(10, 30.0), (11, 70.0), (12, 30.0)]
+
+
+def test_batches_without_valid_lines_and_half_written_folders(spark):
+    rows = _lines()
+    work = tempfile.mkdtemp(prefix="stream-stops-")
+    batches = [[rows[0], rows[3]], rows[1:3], rows[4:6], rows[6:8], rows[8:]]
+    for i, part in enumerate(batches):
+        # A write that was stopped leaves its folder without a marker of success.
+        os.makedirs(f"{work}/t/changes/batch_id={i}/_temporary")
+        os.makedirs(f"{work}/t/compacted/version={i}/_temporary")
+        assert ingest.read_clean_table(spark, f"{work}/t").count() == (0, 0, 2, 2, 3)[i]
+        ingest.upsert_batch(spark.createDataFrame(part, LINE_SCHEMA), i, f"{work}/t", f"{work}/q", compact_every=2)
+    want = L.ingest_labeled(spark.createDataFrame(rows, LINE_SCHEMA))[0]
+    got = ingest.read_clean_table(spark, f"{work}/t")
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
+    assert committed_versions(spark, f"{work}/t/compacted") == [1, 3]
+    assert spark.read.parquet(f"{work}/q").count() == 2
+
+
+def test_blind_stream_survives_a_stopped_first_write(spark):
+    work = tempfile.mkdtemp(prefix="blind-stop-")
+    os.makedirs(f"{work}/source")
+    os.makedirs(f"{work}/out/batch_id=0/_temporary")
+    _write_files(spark, _blind_lines(), f"{work}/staged")
+    _copy(f"{work}/staged", ["part0", "part1", "part2", "part3"], f"{work}/source")
+    assert scoring.read_scored(spark, f"{work}/out").count() == 0
+    scoring.start_blind_scoring(spark, f"{work}/source", f"{work}/out", f"{work}/ckpt", F.col("pulse"), F.lit(1), files_per_batch=3).awaitTermination()
+    assert sorted(r["i"] for r in scoring.read_scored(spark, f"{work}/out").collect()) == [10, 11, 12]
