@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sevkit.llm import textbuf
+from sevkit.llm.tables import stored_by
 from sevkit.session import cut_lineage, ship_package
 
 REPEAT_BYTES = 400
@@ -186,7 +187,8 @@ def remove_repeats(
     texts = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     anchors = texts.select("row", "text").mapInArrow(_anchors(length), place)
     marks = _lists(_repeated(anchors, False), "marks")
-    marked = cut_lineage(texts.join(marks, "row").select("row", "text", "marks"))
+    texts = stored_by(texts.join(marks, "row", "left"), "row")  # from here on, only positions move
+    marked = texts.where("marks is not null").select("row", "text", "marks")
     runs = cut_lineage(marked.mapInArrow(_runs(length), "row bigint, low bigint, high bigint, anchor bigint, content bigint"))
 
     # Equal runs repeat each other from end to end. The first one stands for all.
