@@ -58,7 +58,8 @@ def build_automaton(items: Sequence[tuple[str, str | None]], size: int = WINDOW_
     """An automaton over each run of ``size`` words of each item (id, text); a shorter text is one run."""
     owners: dict[str, set[str]] = defaultdict(set)
     for item, text in items:
-        words = normalise(*textbuf.buffers(pa.array([text], pa.string())))[0].split()
+        # Only spaces part words: other characters of the line are single bytes, some of which count as white space.
+        words = [w for w in normalise(*textbuf.buffers(pa.array([text], pa.string())))[0].split(" ") if w]
         for i in range(max(min(len(words), 1), len(words) - size + 1)):
             owners[f" {' '.join(words[i : i + size])} "].add(item)
     automaton = ahocorasick.Automaton()

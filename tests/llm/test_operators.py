@@ -102,6 +102,14 @@ def test_benchmark_passages(spark, documents, empty, monkeypatch, chars):
     assert decontaminate.find_benchmark(documents, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+@pytest.mark.parametrize("text", ["voilà à la mer", "Хорошо хлеб Река", "公园 全部 很好", "Århus " + prose(8, 12) + " déjà"])
+def test_benchmark_passages_in_any_script(spark, text):
+    row = spark.createDataFrame([(1, f"before {text} after"), (2, "before after")], "doc_id long, text string")
+    got = by_id(decontaminate.find_benchmark(row, spark.createDataFrame([(7, text)], "item_id long, text string")))
+    assert (got[1]["n_hit"], got[1]["items"]) == (len(text.split()), ["7"])
+    assert got[2]["n_hit"] == 0
+
+
 def test_similar_documents(documents, spark, empty):
     family = [prose(7, 80).split() for _ in range(12)]
     for i, words in enumerate(family):
