@@ -1,15 +1,17 @@
 """Removing lines that repeat others, exactly or nearly, across a corpus.
 
-Lines are compared without case, punctuation and digits. Each distinct line gets a
-64-bit SimHash of its words. Two hashes that differ in at most three bits agree in one of
-four blocks of 16 bits, so a join on blocks finds all such pairs. An edit distance
-decides. Of each group of connected lines, the first occurrence stays.
+Lines are compared without case, punctuation and digits. Alike lines meet in joins on two kinds of keys:
+
+* Sixteen MinHash keys of three words each, in which long words weigh more. Two lines
+  with four fifths of this weight in common nearly always share a key; with half of it, about seven of eight pairs do.
+* For lines of few words, the beginning and the end, up to nearly half of the line. Two such lines that differ in
+  one place always share one of them.
+
+An edit distance decides. Of each group of connected lines, the first occurrence stays.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,20 @@ from sevkit.llm.graph import connected_components
 from sevkit.llm.tables import broadcast_if_small
 from sevkit.session import cut_lineage
 
-BLOCKS, BLOCK_BITS = 4, 16
-LEAST_WORDS = 3
 SIMILARITY = 0.9
+LEAST_WORDS = 3
+
+#: MinHash keys of a line, and the words in each.
+KEYS, KEY_WORDS = 16, 3
+
+#: Words up to which a line is also found by its beginning and end.
+FEW_WORDS = 16
+
+#: Lengths of beginnings and ends are powers of this; lines of similar length have one of two in common.
+_STEP = 1.12
 
-#: Words whose bits are summed in lanes of eight bits at a time.
-_LANE_WORDS = 127
-_LANES = 0x0101010101010101
+#: Letters of scripts that put no spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def normalise_line(line: Column) -> Column:
@@ -32,21 +41,25 @@ def normalise_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), others, " "))
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """(key, n, sim) of distinct ``lines`` (key, line): length, and a hash whose bit b is set if it is set in the
-    hashes of more than half of the words.
+def line_keys(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(key, n, block) of distinct ``lines`` (key, line): length, and each hash under which alike lines meet.
 
-    Eight sums hold the counts of all 64 bits, side by side, for up to 127 words; longer
-    lines are summed in pieces first.
+    Scripts without spaces count each two neighbouring letters as a word.
     """
-    words = lines.select("key", F.length("line").alias("n"), F.posexplode(F.split("line", " ")).alias("i", "word"))
-    words = words.select("key", "n", F.floor(F.col("i") / _LANE_WORDS).alias("piece"), F.xxhash64("word").alias("h"))
-    spread = lambda k: F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_LANES).cast("long"))
-    pieces = words.groupBy("key", "n", "piece").agg(F.count("*").alias("words"), *[F.sum(spread(k)).alias(f"s{k}") for k in range(8)])
-    count = lambda b: F.sum(F.shiftrightunsigned(f"s{b % 8}", b // 8 * 8).bitwiseAND(F.lit(255).cast("long")))
-    counts = pieces.groupBy("key", "n").agg(F.sum("words").alias("words"), *[count(b).alias(f"b{b}") for b in range(64)])
-    bit = lambda b: F.when(2 * F.col(f"b{b}") > F.col("words"), F.lit((1 << b) - (1 << 64 if b == 63 else 0)).cast("long")).otherwise(F.lit(0).cast("long"))
-    return counts.select("key", "n", reduce(Column.bitwiseOR, map(bit, range(64))).alias("sim"))
+    n = F.length("line").alias("n")
+    spaced = F.regexp_replace("line", f"({_UNSPACED})(?=({_UNSPACED}))", "$1$2 ")
+    words = lines.select("key", n, F.explode(F.split(spaced, " ")).alias("word"))
+    words = words.select("key", "n", F.xxhash64("word").alias("h"), F.pow(F.length("word"), F.lit(2)).alias("weight"))
+    rank = lambda i: F.shiftrightunsigned(F.xxhash64("h", F.lit(i)), 1) / F.col("weight")
+    least = words.groupBy("key", "n").agg(*[F.min(rank(i)).alias(f"m{i}") for i in range(KEYS * KEY_WORDS)])
+    blocks = [F.xxhash64(F.lit(k), *[f"m{k * KEY_WORDS + j}" for j in range(KEY_WORDS)]) for k in range(KEYS)]
+    found = least.select("key", "n", F.explode(F.array(*blocks)).alias("block"))
+
+    power = F.floor(F.log(F.length("line") * similarity / 2) / F.log(F.lit(_STEP)))
+    size = lambda k: F.ceil(F.pow(F.lit(_STEP), power - k)).cast("int")
+    ends = [F.xxhash64(F.lit(side), part(size(k))) for k in (0, 1) for side, part in (("begin", lambda m: F.left("line", m)), ("end", lambda m: F.right("line", m)))]
+    few = lines.where(F.size(F.split("line", " ")) <= FEW_WORDS)
+    return found.union(few.select("key", n, F.explode(F.array_distinct(F.array(*ends))).alias("block")))
 
 
 def _lines(docs: DataFrame, text_col: str) -> DataFrame:
@@ -59,7 +72,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
     wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     texts = cut_lineage(lines.join(wanted, "key"))
     side = lambda s: texts.select(F.col("key").alias(s), F.col("line").alias(f"line_{s}"))
-    most = f"cast((1 - {similarity}D) * greatest(length(line_a), length(line_b)) as int)"
+    most = f"cast((1 - {similarity}D) * greatest(length(line_a), length(line_b)) + 1e-9D as int)"
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     return cut_lineage(both.where(F.expr(f"levenshtein(line_a, line_b, {most}) >= 0")).select("a", "b"))
 
@@ -69,22 +82,19 @@ def _links(lines: DataFrame, similarity: float) -> DataFrame:
 
     All lines of a block are first compared with one of them, then only those that are still apart.
     """
-    hashed = cut_lineage(simhashes(lines))
-    band = F.floor(F.log(F.col("n").cast("double")) / -F.log(F.lit(similarity))).cast("int")  # similar lengths: same or next band
-    block = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.shiftrightunsigned("sim", k * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1).cast("long")).alias("v")) for k in range(BLOCKS)]))
-    bands = F.explode(F.array(band, band + 1)).alias("band")
-    keyed = hashed.select("key", "n", "sim", bands, F.lit(0).alias("_")).withColumn("block", block).select("key", "n", "sim", "band", "block.*")
-    full = keyed.groupBy("band", "k", "v").agg(F.count("*").alias("size"), F.min("key").alias("pivot")).where("size > 1")
-    keyed = cut_lineage(keyed.join(full, ["band", "k", "v"]))
-    near = (F.bit_count(F.col("x.sim").bitwiseXOR(F.col("y.sim"))) < BLOCKS) & (F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n"))
+    alterable = lines.where((1 - similarity) * F.length("line") + 1e-9 >= 1)  # in shorter lines, no letter may differ
+    keyed = line_keys(alterable, similarity)
+    full = keyed.groupBy("block").agg(F.count("*").alias("size"), F.min("key").alias("pivot")).where("size > 1")
+    keyed = cut_lineage(keyed.join(broadcast_if_small(cut_lineage(full)), "block"))
+    near = F.least("x.n", "y.n") + 1e-9 >= similarity * F.greatest("x.n", "y.n")
     pair = [F.col("x.key").alias("a"), F.col("y.key").alias("b")]
-    same_block = lambda x, y: x.alias("x").join(y.alias("y"), ["band", "k", "v"]).where(near)
+    same_block = lambda x, y: x.alias("x").join(y.alias("y"), "block").where(near)
 
     first = _verified(same_block(keyed, keyed.where("key = pivot")).where("x.key <> y.key").select(*pair), lines, similarity)
     parts = connected_components(first).withColumnRenamed("node", "key")
     placed = keyed.join(parts, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    apart = placed.groupBy("band", "k", "v").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-    placed = cut_lineage(placed.join(apart, ["band", "k", "v"]).select("band", "k", "v", "key", "n", "sim", "component"))
+    apart = placed.groupBy("block").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    placed = cut_lineage(placed.join(apart, "block").select("block", "key", "n", "component"))
     rest = same_block(placed, placed).where("x.key < y.key and x.component <> y.component").select(*pair)
     return first.union(_verified(rest, lines, similarity))
 

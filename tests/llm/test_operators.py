@@ -213,6 +213,39 @@ def test_fuzzy_lines(spark, documents, empty):
     assert fuzzy_lines.repeated_lines(empty).count() == 0
 
 
+def repeats_of(spark, lines):
+    table = spark.createDataFrame([(0, "\n".join(lines))], "doc_id long, text string")
+    return fuzzy_lines.repeated_lines(table).first()["repeats"]
+
+
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_near_lines_are_found(spark):
+    """Lines of 2 to 40 words, each followed by a copy with one to four changed words."""
+    lines, near = [], []
+    for seed in range(160):
+        words = re.sub(r"\d", "", prose(1000 + seed, 2 + seed % 39)).split()
+        words = [w + "abcdefghijklmnop"[(seed * 7 + 3 * i) % 16] + "qrstuvwxyz"[(seed + i * i) % 10] for i, w in enumerate(words)]
+        copy = list(words)
+        for k in range(1 + seed % 4):
+            i = (seed * 31 + k * 11) % len(copy)
+            copy[i] = copy[i][:-2] + "é"
+        a, b = " ".join(words), " ".join(copy)
+        if distance(a, b) <= max(len(a), len(b)) // 10:
+            near.append(len(lines) + 1)
+        lines += [a, b]
+    found = repeats_of(spark, lines)
+    assert len(near) > 100 and set(found) <= set(near)
+    assert len(found) >= 0.98 * len(near)
+
+
 def test_components(spark):
     links = [(5, 4), (4, 3), (3, 9), (7, 8), (8, 8), (None, 1), (20, 21), (21, 22), (22, 23), (23, 24), (24, 20)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
