@@ -20,7 +20,6 @@ from sevkit.llm.tables import broadcast_if_small
 from sevkit.session import cut_lineage
 
 SIMILARITY = 0.9
-LEAST_WORDS = 3
 
 #: MinHash keys of a line, and the words in each.
 KEYS, KEY_WORDS = 16, 3
@@ -36,9 +35,10 @@ _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhme
 
 
 def normalise_line(line: Column) -> Column:
-    """Letters in lower case, single spaces for all else."""
+    """Letters in lower case, single spaces for all else; a line without letters stays as it is, trimmed."""
     others = r"[^\p{L} ][^\p{L}]*| [^\p{L}]+"  # a single space stays as it is
-    return F.trim(F.regexp_replace(F.lower(line), others, " "))
+    plain = F.trim(F.regexp_replace(F.lower(line), others, " "))
+    return F.when(plain != "", plain).otherwise(F.regexp_replace(line, r"(?U)^\s+|\s+$", ""))
 
 
 def line_keys(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -100,20 +100,18 @@ def _links(lines: DataFrame, similarity: float) -> DataFrame:
 
 
 def repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, least_words: int = LEAST_WORDS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
     """Per row of ``docs``: doc_id, n_lines and ``repeats``, the numbers (from 0) of the lines that repeat an earlier one.
 
-    Earlier means in the order of the table. Lines of fewer than ``least_words`` words always stay. A null text
-    has one empty line. Distinct lines are told apart by 64-bit hashes. Repeated rows lose all lines but the first row's.
+    Earlier means in the order of the table. Blank lines always stay. A null text has one empty line. Distinct lines are told apart by 64-bit hashes. Repeated rows lose all lines but the first row's.
     """
     texts = _lines(docs, text_col).select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), "_lines")
     parts = texts.select("row", "doc_id", F.posexplode("_lines").alias("i", "line"))
     parts = parts.withColumn("line", normalise_line(F.col("line")))
-    long_enough = F.size(F.split("line", " ")) >= least_words
-    keyed = parts.select("row", "doc_id", "i", F.when(long_enough, F.xxhash64("line")).alias("key"))
+    keyed = parts.select("row", "doc_id", "i", F.when(F.col("line") != "", F.xxhash64("line")).alias("key"))
     places = cut_lineage(keyed.withColumn("at", F.monotonically_increasing_id()))
-    lines = cut_lineage(parts.where(long_enough).select(F.xxhash64("line").alias("key"), "line").distinct())
+    lines = cut_lineage(parts.where("line <> ''").select(F.xxhash64("line").alias("key"), "line").repartition("key").distinct())
     groups = connected_components(_links(lines, similarity))
     grouped = places.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("group", F.coalesce("component", "key"))
     grouped = cut_lineage(grouped.select("row", "doc_id", "i", "at", "group"))

@@ -207,8 +207,8 @@ def test_fuzzy_lines(spark, documents, empty):
     texts = [line + "\nshort", "own words stand here\n" + line.upper(), words + ".\nshort", None]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     found = fuzzy_lines.repeated_lines(table)
-    assert {i: r["repeats"] for i, r in by_id(found).items()} == {0: [], 1: [1], 2: [0], 3: []}
-    assert [r["text"] for r in fuzzy_lines.drop_lines(table, found).orderBy("doc_id").collect()] == [texts[0], "own words stand here", "short", None]
+    assert {i: r["repeats"] for i, r in by_id(found).items()} == {0: [], 1: [1], 2: [0, 1], 3: []}
+    assert [r["text"] for r in fuzzy_lines.drop_lines(table, found).orderBy("doc_id").collect()] == [texts[0], "own words stand here", "", None]
     assert fuzzy_lines.repeated_lines(documents).count() == documents.count()
     assert fuzzy_lines.repeated_lines(empty).count() == 0
 
@@ -218,6 +218,10 @@ def repeats_of(spark, lines):
     return fuzzy_lines.repeated_lines(table).first()["repeats"]
 
 
+def test_short_and_unspaced_lines_repeat(spark):
+    assert repeats_of(spark, ["Home", "关于我们的公司和产品", "", "* * *", "home", "关于我们的公司和产品", "", "* * *", "----", " "]) == [4, 5, 7]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
