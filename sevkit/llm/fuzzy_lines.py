@@ -1,6 +1,6 @@
 """Removing lines that repeat others, exactly or nearly, across a corpus.
 
-Lines are compared without case, punctuation and digits. Alike lines meet in joins on two kinds of keys:
+Lines are compared without case and punctuation. Alike lines meet in joins on two kinds of keys:
 
 * Sixteen MinHash keys of three words each, in which long words weigh more. Two lines
   with four fifths of this weight in common nearly always share a key; with half of it, about seven of eight pairs do.
@@ -35,8 +35,8 @@ _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhme
 
 
 def normalise_line(line: Column) -> Column:
-    """Letters in lower case, single spaces for all else; a line without letters stays as it is, trimmed."""
-    others = r"[^\p{L} ][^\p{L}]*| [^\p{L}]+"  # a single space stays as it is
+    """Letters in lower case and digits, single spaces for all else; a line without either stays as it is, trimmed."""
+    others = r"[^\p{L}\p{M}\p{N} ][^\p{L}\p{M}\p{N}]*| [^\p{L}\p{M}\p{N}]+"  # a single space stays as it is
     plain = F.trim(F.regexp_replace(F.lower(line), others, " "))
     return F.when(plain != "", plain).otherwise(F.regexp_replace(line, r"(?U)^\s+|\s+$", ""))
 

@@ -203,8 +203,7 @@ def test_trigram_query():
 
 def test_fuzzy_lines(spark, documents, empty):
     line = prose(5, 60)
-    words = re.sub(r"\d", "", line)
-    texts = [line + "\nshort", "own words stand here\n" + line.upper(), words + ".\nshort", None]
+    texts = [line + "\nshort", "own words stand here\n" + line.upper(), line.replace(" ", ", ") + ".\nshort", None]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     found = fuzzy_lines.repeated_lines(table)
     assert {i: r["repeats"] for i, r in by_id(found).items()} == {0: [], 1: [1], 2: [0, 1], 3: []}
@@ -222,6 +221,10 @@ def test_short_and_unspaced_lines_repeat(spark):
     assert repeats_of(spark, ["Home", "关于我们的公司和产品", "", "* * *", "home", "关于我们的公司和产品", "", "* * *", "----", " "]) == [4, 5, 7]
 
 
+def test_lines_with_other_figures_stay(spark):
+    assert repeats_of(spark, ["Revenue in 2019 was 1,204 units", "Revenue in 2020 was 3,977 units", "revenue in 2019 was 1,204 units."]) == [2]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
