@@ -37,10 +37,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id. Rows without an id stay."""
-    groups = ngram_join.join_similar(docs)
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, docs["doc_id"] == others["_other"], "left_anti")
+    """One row of each group of near copies: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a number of their own, so ids may be missing or repeated.
+    """
+    plain, names, text = _numbered(docs)
+    path = scratch_path(spark, "numbered")
+    plain.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    rows = spark.read.parquet(path)
+    doc_id = F.col(names[docs.columns.index("doc_id")])
+    groups = ngram_join.join_similar(rows, "_row", text).select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
+    placed = rows.select("_row", F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), "_row").alias("place")).join(groups, "_row")
+    first = placed.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    others = placed.join(first, "group").where("_row <> first._row").select("_row")
+    return rows.join(others, "_row", "left_anti").select(*names).toDF(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
