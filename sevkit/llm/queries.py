@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevkit.llm import decontaminate, exact_copies, fuzzy_lines, language, licenses, mixing, ngram_join, repeats, secrets, sharding
+from sevkit.llm import decontaminate, exact_copies, fuzzy_lines, language, lexical_search, licenses, mixing, ngram_join, repeats, secrets, sharding
 from sevkit.sources.tables import read_table
 
 #: Shards that training readers open in parallel.
@@ -99,3 +99,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each document that repeat an earlier line of the corpus, exactly or nearly."""
     return fuzzy_lines.repeated_lines(documents(spark, data_dir))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return lexical_search.search(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
