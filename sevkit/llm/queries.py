@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevkit.llm import decontaminate, exact_copies, fuzzy_lines, language, lexical_search, licenses, mixing, ngram_join, repeats, secrets, sharding
+from sevkit.llm import decontaminate, exact_copies, filter_audit, fuzzy_lines, language, lexical_search, licenses, line_quality, mixing, ngram_join, repeats, secrets, sharding
 from sevkit.sources.tables import read_table
 
 #: Shards that training readers open in parallel.
@@ -104,3 +104,27 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that best match the words of each benchmark item."""
     return lexical_search.search(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of each text, and whether it is long and varied enough and stays mostly whole when bad lines go."""
+    judged = line_quality.text_figures(line_quality.clean_lines(documents(spark, data_dir).select("doc_id", "text")))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"), "lost", F.size("removed").cast("long").alias("n_removed_lines"),
+    )
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, by language: too short (A), too few distinct
+    words (B), many capitals (C), symbols of markup (D), and copies of earlier texts (E)."""
+    text = F.coalesce("text", F.lit(""))
+    words = line_quality.words_of(F.col("text"))
+    filters = {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")) > 3 * F.length(text),
+        "D": text.rlike(r"[#$%&*|]"),
+    }
+    return filter_audit.audit_filters(documents(spark, data_dir), read_table(spark, data_dir, "labels"), filters, repeats="E")
