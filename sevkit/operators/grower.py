@@ -1,18 +1,17 @@
 """Level-wise distributed growth of exact CART trees, many trees per pass.
 
-Rows carry a ``key`` naming the tree they train (a fold, a curve point, a
-forest member...) and a ``w`` weight: a bootstrap count, 1 for a plain row, or
-0 for a row that is only to be scored. At each level one aggregation gives
-every node's statistics, one split search (``splits.best_splits``) gives every
-node's best split, and one join routes the rows to the children; the table of a level's
-splits is broadcast while it is small, so that routing moves no rows. All trees of
-a job share these passes, so five folds or two hundred forest members cost the
-same number of jobs as one tree.
-
-Only the rows of the current level are kept; they are checkpointed to the
-shared checkpoint folder after each level, which bounds the lineage and lets
-the job survive lost executors. Zero-weight rows travel with the others, so
-validation rows come out scored by the finished trees with no separate pass.
+Each row belongs to one tree or to many (folds, curve points, forest members), with a
+weight in each: a bootstrap count, 1 for a plain row, or 0 for a row that is only
+to be scored. It is stored once, with arrays of its trees and of the nodes
+it has reached (``membership``). At each level one aggregation gives every node's
+statistics, one split search (``splits.best_splits``) gives every node's best split, and
+one pass over the rows, which shuffles nothing, moves them to the children. All trees of a job share these
+passes, so five folds or two hundred forest members cost the same number of jobs as
+one tree.
+
+The rows are checkpointed to the shared checkpoint folder after each level, which bounds
+the lineage and lets the job survive lost executors. Entries of weight 0 travel with the
+others, so validation rows come out scored by the finished trees with no separate pass.
 
 Once a node holds at most ``local_rows`` rows, and at most half of its tree's
 rows, its rows leave the level-wise loop and its whole subtree is grown
@@ -37,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sevkit import FEATURES
-from sevkit.operators import local_tree
+from sevkit.operators import local_tree, membership
 from sevkit.operators.splits import EPS_ENTROPY, SplitSpec, best_splits, class_sums, value_edges_for
 from sevkit.session import cut_lineage, ship_package
 
@@ -45,8 +44,6 @@ MAX_HEAP_DEPTH = 62
 MAX_CLASSES = 10_000
 LOCAL_ROWS = 100_000
 LOCAL_SHARE = 0.5
-#: Splits of one level up to which their table (a few numbers each) is broadcast.
-BROADCAST_SPLITS = 100_000
 
 
 def distinct_classes(df: DataFrame, label: str) -> list:
@@ -89,13 +86,6 @@ class GrownTrees:
         )
 
 
-def _feature_value(features: Sequence[str], fpos: Column) -> Column:
-    out = F.lit(None).cast("double")
-    for i, f in reversed(list(enumerate(features))):
-        out = F.when(fpos == F.lit(i), F.col(f).cast("double")).otherwise(out)
-    return out
-
-
 def _feature_name(features: Sequence[str], fpos: Column) -> Column:
     out = F.lit(None).cast("string")
     for i, f in reversed(list(enumerate(features))):
@@ -127,6 +117,9 @@ def grow(
     """Grow one tree per distinct ``key`` over ``rows`` (key, id, features,
     target or label, w). Returns the node table and every row's leaf.
 
+    Rows that belong to several trees stand once, with an array ``trees`` of (key, w)
+    instead of the columns ``key`` and ``w`` (and in it the field ``count``, if that is given).
+
     ``weight`` drives impurities, predictions and gains; ``count`` (default: the
     weight, as for bootstrap draw counts) is what the minimum-row rules count,
     so class weights can reweight a fit without changing its row minimums.
@@ -139,34 +132,33 @@ def grow(
     features = list(config.features)
     regression = config.task == "regression"
     y_col = target if regression else label
+    trees = F.col("trees") if "trees" in rows.columns else F.array(F.struct(
+        F.col(key).alias("key"), F.col(weight).alias("w"), F.col(count or weight).alias("_count")))
+    own_count = (count or "w") if "trees" in rows.columns else "_count"
     base = rows.select(
-        F.col(key).alias("key"),
         F.col(id_col).alias("id"),
         *[F.col(f).cast("double").alias(f) for f in features],
         F.col(y_col).alias("_yraw"),
-        F.col(weight).cast("double").alias("w"),
-        F.col(count or weight).cast("long").alias("c"),
+        *membership.entries(trees, own_count),
     )
     # The input's own lineage (splits, folds, bootstrap draws) runs once: the
     # summaries below and the first level read the materialised rows.
     base = cut_lineage(base)
-    weighted = base.filter(F.col("w") > 0)
+    weighted = base.filter(membership.trains())
+    n_rows = weighted.count()
     if regression:
-        summary = weighted.agg(F.avg("_yraw").alias("m"), F.sum("c").alias("n")).first()
-        center = float(summary["m"] or 0.0)
-        total_rows = int(summary["n"] or 0)
+        center = float(weighted.agg(F.avg("_yraw")).first()[0] or 0.0)
         classes: list = []
         base = base.withColumn("y", F.col("_yraw").cast("double") - F.lit(center))
     else:
         center = 0.0
         classes = distinct_classes(weighted, "_yraw")
-        total_rows = int(weighted.agg(F.sum("c")).first()[0] or 0)
         base = base.withColumn("label", F.col("_yraw").cast("int"))
     base = base.drop("_yraw")
     k = len(classes)
     edges = None
     if value_buckets is None or value_buckets:
-        edges = value_edges_for(weighted, features, total_rows, 1 << 20 if value_buckets is None else 1 << 8)
+        edges = value_edges_for(weighted, features, n_rows, 1 << 20 if value_buckets is None else 1 << 8)
     spec = SplitSpec(
         task=config.task,
         criterion=config.criterion,
@@ -178,18 +170,17 @@ def grow(
     )
 
     draws = config.features_per_node is not None and config.features_per_node < len(features)
-    key_fmt = {"int": "<i", "bigint": "<q"}.get(base.schema["key"].dataType.simpleString())
+    key_fmt = {"int": "<i", "bigint": "<q"}.get(base.schema["key"].dataType.elementType.simpleString())
     local = bool(local_rows) and (not draws or key_fmt is not None)
     draw = {"m": config.features_per_node, "seed": config.feature_seed, "key_fmt": key_fmt} if draws else None
-    local_pieces: list[DataFrame] = []
     heap = config.max_depth is not None and config.max_depth <= MAX_HEAP_DEPTH
     next_id, width = 2, 1  # running ids: the next free one, and the most nodes a tree has on this level
-    active = base.withColumn("node", F.lit(1).cast("long"))
+    packed, roots = base, None
     node_pieces: list[DataFrame] = []
-    leaf_pieces: list[DataFrame] = []
     depth = 0
     while True:
-        if local and depth > 0 and active.isEmpty():
+        active = membership.unpacked(packed, membership.OPEN)
+        if local and depth > 0 and packed.where(F.exists("state", lambda s: s == membership.OPEN)).isEmpty():
             break
         w = F.col("w")
         pos = F.col("w") > 0
@@ -204,11 +195,11 @@ def grow(
             ]
         else:
             stat_aggs = [F.sum("w").alias("_n"), F.sum("c").alias("_cnt"), *class_sums(classes, "label", "w")]
-        if depth > 0:
-            stat_aggs += [F.max("_root_n").alias("_root_n"), F.max("_root_c").alias("_root_c")]
         stats = active.groupBy("key", "node").agg(*stat_aggs).filter(F.col("_n") > 0)
         if depth == 0:
             stats = stats.withColumns({"_root_n": F.col("_n"), "_root_c": F.col("_cnt")})
+        else:
+            stats = stats.join(roots, "key")
 
         may_split = config.max_depth is None or depth < config.max_depth
         if may_split:
@@ -281,61 +272,40 @@ def grow(
         )
         level = cut_lineage(record)
         node_pieces.append(level.drop("fpos", "_lrows", "_rrows", "_root_n", "_root_c"))
+        if depth == 0:
+            roots = level.select("key", "_root_n", "_root_c")  # one row per tree
         splits = level.filter(F.col("fpos").isNotNull()).select(
-            "key", F.col("node_id").alias("node"), F.col("fpos").alias("_fpos"), F.col("threshold").alias("_thr"),
-            F.col("left_id").alias("_left"), "_lrows", "_rrows", "_root_n", "_root_c",
+            "key", F.col("node_id").alias("node"), "fpos", "threshold", F.col("left_id").alias("left"),
+            F.col("_lrows").alias("lrows"), F.col("_rrows").alias("rrows"), F.col("_root_c").alias("root_c"),
         )
         n_split = splits.count()
-        if n_split <= BROADCAST_SPLITS:
-            splits = F.broadcast(splits)
-        active = active.drop("_root_n", "_root_c")
-        routed = active.join(splits, ["key", "node"], "left")
-        leaf_pieces.append(
-            routed.filter(F.col("_fpos").isNull()).select("key", "id", "w", F.col("node").alias("node_id"))
-        )
+        # A child small in absolute terms and next to its tree's whole input is finished in
+        # a task, so no task ever receives a tree's full training set.
+        packed = cut_lineage(membership.route(packed, splits, n_split, features, depth, (local_rows or 0) if local else -1, LOCAL_SHARE))
         if n_split == 0:
             break
         next_id, width = next_id + 2 * width, 2 * n_split
-        value = _feature_value(features, F.col("_fpos"))
-        go_left = value <= F.col("_thr")
-        child = F.col("_left") + F.when(go_left, F.lit(0)).otherwise(F.lit(1))
-        moved = routed.filter(F.col("_fpos").isNotNull()).withColumn("node", child)
-        if local:
-            # The split search already counted each side: small children leave the loop.
-            child_rows = F.when(go_left, F.col("_lrows")).otherwise(F.col("_rrows"))
-            # Small in absolute terms and next to the tree's whole input, so no
-            # task ever receives a tree's full training set.
-            small = (child_rows <= F.lit(local_rows)) & (child_rows <= F.col("_root_c") * F.lit(LOCAL_SHARE))
-            moved = moved.withColumn("_small", small)
-            local_pieces.append(moved.filter("_small").withColumn("depth", F.lit(depth + 1)))
-            moved = moved.filter(~F.col("_small")).drop("_small")
-        active = cut_lineage(moved.drop("_fpos", "_thr", "_left", "_lrows", "_rrows"))
         depth += 1
 
-    if local_pieces:
-        finished = _finish_locally(local_pieces, config, features, regression, classes, center, draw, heap)
+    leaves_all = membership.unpacked(packed, membership.LEAF).select("key", "id", "w", F.col("node").alias("node_id"))
+    if local:
+        rest = membership.unpacked(packed, membership.LOCAL).join(roots.select("key", F.col("_root_n").alias("root_n")), "key")
+        finished = _finish_locally(rest, config, features, regression, classes, center, draw, heap)
         node_pieces.append(finished.filter(F.col("kind") == "node"))
-        leaf_pieces.append(finished.filter(F.col("kind") == "leaf").select("key", "id", "w", "node_id"))
+        leaves_all = leaves_all.unionByName(finished.filter(F.col("kind") == "leaf").select("key", "id", "w", "node_id"))
     node_cols = ["key", "node_id", "depth", "feature", "threshold", "left_id", "right_id", "n", "weight",
                  "impurity", "gain", "prediction", "class_weights"]
     nodes_all = node_pieces[0].select(*node_cols)
     for p in node_pieces[1:]:
         nodes_all = nodes_all.unionByName(p.select(*node_cols))
-    leaves_all = leaf_pieces[0]
-    for p in leaf_pieces[1:]:
-        leaves_all = leaves_all.unionByName(p)
     return GrownTrees(nodes=nodes_all, leaves=leaves_all, classes=classes)
 
 
-def _finish_locally(pieces, config: TreeConfig, features, regression: bool, classes, center: float,
+def _finish_locally(rows: DataFrame, config: TreeConfig, features, regression: bool, classes, center: float,
                     draw: dict | None, heap: bool) -> DataFrame:
     """Grow every small subtree in one pass: one pandas group per (key, node)."""
     target = "y" if regression else "label"
-    cols = ["key", "node", "depth", "_root_n", "id", *features, target, "w", "c"]
-    rows = pieces[0].select(*cols)
-    for p in pieces[1:]:
-        rows = rows.unionByName(p.select(*cols))
-    rows = rows.withColumnRenamed("_root_n", "root_n")
+    rows = rows.select("key", "node", "depth", "root_n", "id", *features, target, "w", "c")
     schema, columns = local_tree.subtree_schema(
         rows.schema["key"].dataType.simpleString(), rows.schema["id"].dataType.simpleString()
     )

@@ -35,8 +35,8 @@ def test_routing_shuffles_no_rows(spark, monkeypatch):
     monkeypatch.setattr(grower, "cut_lineage", lambda df: plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString())) or cut(df))
     rows = [(0, i, float(i), 0.0, 0.0, float(i * i), 1) for i in range(100)]
     grow(spark.createDataFrame(rows, ROWS), TreeConfig(max_depth=3), local_rows=0)
-    routed = [plan for columns, plan in plans if "_root_n" in columns and "id" in columns]
-    assert routed and all("BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan for plan in routed)
+    routed = [plan for columns, plan in plans if "state" in columns]
+    assert len(routed) > 3 and all("Exchange" not in plan and "Join" not in plan for plan in routed[1:])
 
 
 @pytest.mark.parametrize("task", ["regression", "classification"])
@@ -65,7 +65,7 @@ def test_cross_validation_refits_without_the_held_out_fold(spark, sf001, config)
     got = {r["fold"]: r for r in forest_queries.cross_validate_forest(folds, config, 3, 7).collect()}
     assert set(got) == {0, 1, 2}
     train, held = folds.where("fold <> 1"), folds.where("fold = 1")
-    alone = grow(forest_queries.forest_rows(train, 3, 1007, target).withColumn("key", F.col("key") + 3), config)
+    alone = grow(forest_queries.forest_rows(train, 3, 1007, target, first_tree=3), config)
     nodes = alone.nodes.withColumnRenamed("key", "tree_id")
     scored = (forest_scoring.mean_prediction if regression else forest_scoring.majority_vote)(held, nodes)
     frame = scored.select("id", "prediction").join(held, "id").toPandas()
