@@ -34,6 +34,11 @@ def model_nodes(nodes: DataFrame, model_name: str, tree_id: int | None = None) -
     return out.dropDuplicates(list(NODE_KEYS))
 
 
+def compiles(nodes: DataFrame) -> bool:
+    """Whether the nodes are few enough to compile into an expression."""
+    return nodes.limit(MAX_COMPILED_NODES + 1).count() <= MAX_COMPILED_NODES
+
+
 def collect_trees(nodes: DataFrame, max_nodes: int = MAX_COMPILED_NODES) -> dict[int, dict[int, dict]]:
     """Bring a model's nodes to the driver as {tree_id: {node_id: row}}.
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sevkit.operators import metrics
+from sevkit.operators import forest_scoring, metrics
 from sevkit.operators import nodes as N
 from sevkit.plans import common, ingest_queries
 from sevkit.plans.ingest_queries import blind_rows
@@ -31,32 +34,40 @@ def _single_tree(spark: SparkSession, data_dir: str, model: str) -> dict[int, di
 
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation scored by each stored single-tree model."""
-    obs = common.obs(spark, data_dir)
-    per_model = F.array(
-        *[
-            F.struct(F.lit(m).alias("model_name"), N.tree_prediction(_single_tree(spark, data_dir, m)).alias("prediction"))
-            for m in (SEVERITY_TREE, CLASS_TREE, STUMP)
-        ]
-    )
-    return obs.select("id", F.explode(per_model).alias("_p")).select(
-        "id", F.col("_p.model_name").alias("model_name"), F.col("_p.prediction").alias("prediction")
-    )
+    return predict_with_trees(common.obs(spark, data_dir), _nodes(spark, data_dir), (SEVERITY_TREE, CLASS_TREE, STUMP))
+
+
+def predict_with_trees(rows: DataFrame, nodes: DataFrame, models: Sequence[str]) -> DataFrame:
+    """(id, model_name, prediction) of each row by tree 0 of each model. Small trees are compiled
+    into one expression; larger ones are walked in tasks, page by page if need be."""
+    compiled, parts = [], []
+    for name in models:
+        tree = N.model_nodes(nodes, name, 0)
+        if N.compiles(tree):
+            compiled.append(F.struct(F.lit(name).alias("model_name"), N.tree_prediction(N.collect_trees(tree)[0]).alias("prediction")))
+        else:
+            parts.append(forest_scoring.mean_prediction(rows, tree).select("id", F.lit(name).alias("model_name"), "prediction"))
+    if compiled:
+        parts.append(rows.select("id", F.inline(F.array(*compiled))))
+    return reduce(DataFrame.union, parts)
 
 
 def forest_predict_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation scored by the stored regression forest (mean of trees)."""
-    trees = N.collect_trees(N.model_nodes(_nodes(spark, data_dir), SEVERITY_FOREST))
-    mean, count = N.forest_mean(trees)
-    return common.obs(spark, data_dir).select("id", mean.alias("prediction"), F.lit(count).cast("int").alias("trees"))
+    nodes, rows = N.model_nodes(_nodes(spark, data_dir), SEVERITY_FOREST), common.obs(spark, data_dir)
+    if not N.compiles(nodes):
+        return forest_scoring.mean_prediction(rows, nodes).withColumn("trees", F.col("trees").cast("int"))
+    mean, count = N.forest_mean(N.collect_trees(nodes))
+    return rows.select("id", mean.alias("prediction"), F.lit(count).cast("int").alias("trees"))
 
 
 def forest_predict_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation scored by the stored classification forest (hard vote)."""
-    trees = N.collect_trees(N.model_nodes(_nodes(spark, data_dir), CLASS_FOREST))
-    vote = N.forest_vote(trees)
-    return common.obs(spark, data_dir).select(
-        "id", vote["cls"].cast("int").alias("prediction"), vote["votes"].cast("int").alias("votes")
-    )
+    nodes, rows = N.model_nodes(_nodes(spark, data_dir), CLASS_FOREST), common.obs(spark, data_dir)
+    if not N.compiles(nodes):
+        return forest_scoring.majority_vote(rows, nodes)
+    vote = N.forest_vote(N.collect_trees(nodes))
+    return rows.select("id", vote["cls"].cast("int").alias("prediction"), vote["votes"].cast("int").alias("votes"))
 
 
 def node_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

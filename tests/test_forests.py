@@ -6,9 +6,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sevkit.operators import forest_scoring, local_tree, runlog
+from sevkit.operators import forest_scoring, local_tree, paged_trees, runlog
 from sevkit.operators.grower import TreeConfig, grow
-from sevkit.plans import class_tree_queries, common, forest_queries, tree_queries
+from sevkit.plans import class_tree_queries, common, forest_queries, model_queries, tree_queries
 from sevkit.sources import sinks
 from sevkit.sources.tables import read_table
 
@@ -56,6 +56,40 @@ def test_stored_forest_scores_like_the_grown_one(spark, sf001, monkeypatch, task
     assert want.keys() == got.keys() and all(got[i] == pytest.approx(want[i]) for i in want)
 
 
+def test_large_trees_score_page_by_page(spark, monkeypatch):
+    """A made-up tree of 10,001 nodes, a chain in places, against a walk in plain Python."""
+    rng = np.random.default_rng(11)
+    nodes, open_, made = {}, [(0, 0)], 1
+    while open_:
+        node, depth = open_.pop(0 if made % 3 else -1)
+        if made < 10_000:
+            nodes[node] = [0, node, depth, ["qpa", "pulse", "resp"][rng.integers(3)], float(rng.normal()), made, made + 1, None]
+            open_ += [(made, depth + 1), (made + 1, depth + 1)]
+            made += 2
+        else:
+            nodes[node] = [0, node, depth, None, None, None, None, float(node)]
+    broken = next(n for n in nodes.values() if n[3] is None)[1]
+    del nodes[broken]  # a child that the table lacks gives no answer
+    table = spark.createDataFrame(list(nodes.values()), "tree_id int, node_id long, depth int, feature string, threshold double, left_id long, right_id long, prediction double")
+    table = table.withColumn("model_name", F.lit("big"))
+    rows = [(i, *(float(v) for v in rng.normal(size=3))) for i in range(300)] + [(300, None, 0.0, None)]
+    frame = spark.createDataFrame(rows, "id long, qpa double, pulse double, resp double")
+
+    def walk(row):
+        node = nodes[0]
+        while node and node[3]:
+            value = row[["qpa", "pulse", "resp"].index(node[3]) + 1]
+            node = nodes.get(node[5] if value is not None and value <= node[4] else node[6])
+        return node and node[7]
+
+    want = {row[0]: walk(row) for row in rows}
+    monkeypatch.setattr(paged_trees, "CHUNK_ROWS", 100)
+    for block in (1000, 2_000_000):
+        monkeypatch.setattr(forest_scoring, "BLOCK_NODES", block)
+        got = {r["id"]: r["prediction"] for r in model_queries.predict_with_trees(frame, table, ["big"]).collect()}
+        assert got == want
+
+
 @pytest.mark.parametrize("config", [forest_queries.FOREST_REGRESSOR, forest_queries.FOREST_CLASSIFIER])
 def test_cross_validation_refits_without_the_held_out_fold(spark, sf001, config):
     rows = common.usable(spark, sf001).where("id % 3 = 0")
