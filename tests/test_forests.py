@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sevkit.operators import forest_scoring, local_tree, paged_trees, runlog
+from sevkit.operators import nodes as N
 from sevkit.operators.grower import TreeConfig, grow
+from sevkit.operators.pruning import prune_by_levels
 from sevkit.plans import class_tree_queries, common, forest_queries, model_queries, tree_queries
 from sevkit.sources import sinks
 from sevkit.sources.tables import read_table
@@ -142,6 +144,29 @@ def test_balanced_class_tree(spark, sf001):
             assert nodes[2 * k]["rows"] + nodes[2 * k + 1]["rows"] == r["rows"]
 
 
+def test_pruning_by_levels_equals_weakest_links(spark):
+    """Made-up trees with many equal links, at alphas on and between them."""
+    rng, rows = np.random.default_rng(2), []
+    for key in range(3):
+        open_, made = [(0, 0, 64.0, 1.0)], 1
+        while open_:
+            node, depth, weight, impurity = open_.pop()
+            if depth < 6 and rng.random() < 0.85:
+                drop = [0.0, 0.125, 0.25][rng.integers(3)]
+                rows.append((key, node, depth, "qpa", made, made + 1, weight, impurity))
+                open_ += [(made + i, depth + 1, weight / 2, impurity * (1 - drop)) for i in (0, 1)]
+                made += 2
+            else:
+                rows.append((key, node, depth, None, None, None, weight, impurity))
+    table = spark.createDataFrame(rows, "key int, node_id long, depth int, feature string, left_id long, right_id long, weight double, impurity double")
+    frame = table.toPandas()
+    for alpha in (0.0, 0.0078125, 0.03, 0.125):
+        got = sorted((r["key"], r["node_id"], r["is_leaf"]) for r in prune_by_levels(table, alpha).collect())
+        want = [(k, n, leaf) for k, tree in frame.groupby("key") for n, leaf in N.cost_complexity_prune(tree, alpha, digits=9).itertuples(index=False)]
+        assert got == sorted(want)
+    assert len(want) < len(rows)
+
+
 def test_sweep_rows_join_an_existing_run_log(spark, sf001, tmp_path):
     table, log = str(tmp_path / "runs"), read_table(spark, sf001, "run_log")
     assert ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in log.schema) == runlog.RUN_LOG_SCHEMA
