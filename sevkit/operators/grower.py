@@ -152,7 +152,7 @@ def grow(
         base = base.withColumn("y", F.col("_yraw").cast("double") - F.lit(center))
     else:
         center = 0.0
-        classes = distinct_classes(weighted, "_yraw")
+        classes = distinct_classes(weighted, "_yraw") or [0]  # without rows, the tables just need a shape
         base = base.withColumn("label", F.col("_yraw").cast("int"))
     base = base.drop("_yraw")
     k = len(classes)

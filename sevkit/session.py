@@ -37,6 +37,12 @@ def run_table(spark: SparkSession) -> str:
     return spark.conf.get("spark.sevkit.runTable", None) or f"{checkpoint_root(spark)}/sevkit-runs"
 
 
+def prediction_table(spark: SparkSession) -> str:
+    """The table of stored run predictions: the folder that ``spark.sevkit.predictionTable``
+    names, else one beside the checkpoints."""
+    return spark.conf.get("spark.sevkit.predictionTable", None) or f"{checkpoint_root(spark)}/sevkit-run-predictions"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and drop its lineage."""
     checkpoint_root(df.sparkSession)

@@ -22,6 +22,12 @@ def write_predictions(df: DataFrame, path: str) -> None:
     df.select("i", "pred_gi", "pred_yi").write.mode("overwrite").option("header", True).csv(path)
 
 
+def append_run_predictions(predictions: DataFrame, table: str, run_id: int) -> None:
+    """Add the predictions of a run to the stored ones at ``table``, in a partition of their own.
+    Writing a run again replaces its partition and no other."""
+    predictions.write.mode("overwrite").parquet(f"{table}/run_id={run_id}")
+
+
 def formatted_predictions(df: DataFrame) -> DataFrame:
     """i, gravid as fixed-point text with four decimals (no thousands separators), classe."""
     return df.select(
