@@ -43,6 +43,9 @@ TEMPLATES = {
     "this source code form is subject to the terms of the mozilla public license [[v]] {{2}}": "mpl",
 }
 
+#: Markup and words of a template; punctuation does not count.
+_PARTS = r"\[\[|\]\]|\{\{\d+\}\}|[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
 _FOUND = "n_words bigint, matches array<struct<label:string,first:bigint,last:bigint>>"
 _MATCH_TYPE = pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64()), ("last", pa.int64())]))
 
@@ -68,7 +71,7 @@ class Automaton:
         at = self.state()
         self.starts.append(at)
         opened: list[int] = []
-        for part in re.findall(r"\[\[|\]\]|\{\{\d+\}\}|[^\s\[\]{}]+", template.lower()):
+        for part in re.findall(_PARTS, template.lower()):
             if part == "[[":
                 opened.append(at)
             elif part == "]]":
@@ -115,12 +118,14 @@ class Automaton:
 
 
 def compile_templates(templates: Mapping[str, str]) -> Automaton:
-    """One automaton for all ``templates`` (wording to label). Each must begin with a mandatory word."""
+    """One automaton for all ``templates`` (wording to label). Each must begin with a word, which may be
+    part of an optional region, and hold a mandatory one."""
     automaton = Automaton()
     for template, label in templates.items():
-        if not re.match(r"\s*[^\s\[{]", template):
-            raise ValueError(f"a template must begin with a mandatory word: {template!r}")
         automaton.add(template, label)
+        first = automaton.reach({automaton.starts[-1]})
+        if any(automaton.any_word[s] is not None or s in automaton.labels for s in first):
+            raise ValueError(f"a template must begin with a word and hold a mandatory one: {template!r}")
     return automaton
 
 
@@ -133,7 +138,7 @@ def find_licenses(
     docs: DataFrame, templates: Mapping[str, str], keep: Sequence[str] = ("doc_id",), text_col: str = "text"
 ) -> DataFrame:
     """The columns ``keep`` of each row with n_words and matches (label, first, last): the words
-    [first, last) that a template accepts, counted from 0.
+    [first, last) that a template accepts, counted from 0. Of matches of one label that end together, the longest counts.
 
     Words are runs of ASCII letters and digits, in lower case, and of all non-ASCII characters.
     Null and empty texts have no words and no matches. Columns of ``docs`` with these two names give way.
@@ -158,10 +163,13 @@ def find_licenses(
                 near = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
                 tokens = np.where(hashes[near] == words, ids[near], 0)  # 0: a word in no template
                 own = [[] for _ in range(last - first)]
+                ends_of = [{} for _ in own]  # by text: the furthest end of each label
                 for at in np.flatnonzero(begin[tokens]):
                     k = int(np.searchsorted(heads, at, side="right")) - 1
                     for label, end in automaton.accept(tokens, int(at), int(heads[k + 1])).items():
-                        own[k].append({"label": label, "first": int(at - heads[k]), "last": int(end - heads[k])})
+                        if end > ends_of[k].get(label, 0):
+                            ends_of[k][label] = end
+                            own[k].append({"label": label, "first": int(at - heads[k]), "last": int(end - heads[k])})
                 counts.append(np.diff(heads))
                 matches += own
             columns = {c: batch.column(c) for c in keep}

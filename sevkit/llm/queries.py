@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevkit.llm import decontaminate, exact_copies, filter_audit, fuzzy_lines, language, lexical_search, licenses, line_quality, mixing, ngram_join, repeats, secrets, sharding
+from sevkit.llm import decontaminate, exact_copies, filter_audit, fuzzy_lines, language, lexical_search, license_texts, licenses, line_quality, mixing, ngram_join, repeats, secrets, sharding
 from sevkit.sources.tables import read_table
 
 #: Shards that training readers open in parallel.
@@ -57,7 +57,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_wording(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that each document names or quotes, and where the naming phrases stand."""
     naming = {phrase: f"name:{label}" for phrase, label in licenses.PHRASES.items()}
-    found = licenses.find_licenses(documents(spark, data_dir), {**licenses.TEMPLATES, **naming})
+    found = licenses.find_licenses(documents(spark, data_dir), {**licenses.TEMPLATES, **license_texts.TEXTS, **naming})
     named = F.filter("matches", lambda m: m["label"].startswith("name:"))
     label = lambda m: F.regexp_replace(m["label"], "^name:", "")
     joined = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, label))), ",")

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sevkit.llm import decontaminate, exact_copies, fuzzy_lines, language, licenses, mixing, ngram_join, repeats, secrets, sharding
+from sevkit.llm import decontaminate, exact_copies, fuzzy_lines, language, license_texts, licenses, mixing, ngram_join, repeats, secrets, sharding
 from sevkit.llm.graph import connected_components
 
 from .conftest import prose
@@ -184,6 +184,27 @@ def test_license_markup(spark, documents, empty):
     assert licenses.find_licenses(empty, templates).count() == 0
 
 
+def test_whole_license_texts(spark):
+    full, holders = {}, "1999-2024, Ada Example and the Loom Project"  # made-up holders
+    for template, label in license_texts.TEXTS.items():
+        filled = template.replace("{{16}}", holders).replace("{{12}}", "the Loom Project").replace("{{8}}", "its makers").replace("{{1}}", "1.")
+        full[label] = re.sub(r"\[\[|\]\]", "", filled)
+    bare = {label: re.sub(r"^.*?(?=Permission|Redistribution)", "", text, flags=re.DOTALL) for label, text in full.items()}
+    changed = {label: re.sub("(?i)liable", "answerable", text) for label, text in full.items()}
+    texts = [f"Readme of a tool.\n\n{text}\nMore words." for group in (full, bare, changed) for text in group.values()]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(licenses.find_licenses(table, license_texts.TEXTS))
+    labels = [[m["label"] for m in found[i]["matches"]] for i in range(len(texts))]
+    assert labels == [[label] for label in full] * 2 + [[]] * len(full)
+    assert all(found[i]["matches"][0]["first"] == 4 for i in range(len(full)))  # heading and holders belong to the text
+
+
+def test_templates_begin_with_words():
+    for template in ("{{2}} licence", "[[{{1}}]] licence", "[[licence]]"):
+        with pytest.raises(ValueError):
+            licenses.compile_templates({template: "x"})
+
+
 def test_secrets(spark, documents, empty):
     # Made-up credentials.
     texts = ["é token = 'abc123' and PassWord:xy secret=zzzzzz", "AKIA" + "Q" * 16 + " " + "ab12" * 7, "api_key: " + "0f" * 15, "AKIAQQ", None, ""]
