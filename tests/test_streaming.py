@@ -143,3 +143,19 @@ def test_blind_stream_survives_a_stopped_first_write(spark):
     assert scoring.read_scored(spark, f"{work}/out").count() == 0
     scoring.start_blind_scoring(spark, f"{work}/source", f"{work}/out", f"{work}/ckpt", F.col("pulse"), F.lit(1), files_per_batch=3).awaitTermination()
     assert sorted(r["i"] for r in scoring.read_scored(spark, f"{work}/out").collect()) == [10, 11, 12]
+
+
+def test_many_small_files_share_a_batch(spark):
+    work = tempfile.mkdtemp(prefix="stream-files-")
+    os.makedirs(f"{work}/labeled")
+    os.makedirs(f"{work}/blind")
+    _write_files(spark, _lines(), f"{work}/staged")
+    _copy(f"{work}/staged", ["part0", "part1", "part2", "part3"], f"{work}/labeled")
+    ingest.start_labeled_ingest(spark, f"{work}/labeled", f"{work}/table", f"{work}/quarantine", f"{work}/ckpt").awaitTermination()
+    assert committed_versions(spark, f"{work}/table/changes", "batch_id") == [0]
+    assert ingest.read_clean_table(spark, f"{work}/table").count() == 4
+    _write_files(spark, _blind_lines(), f"{work}/staged_blind")
+    _copy(f"{work}/staged_blind", ["part0", "part1", "part2", "part3"], f"{work}/blind")
+    scoring.start_blind_scoring(spark, f"{work}/blind", f"{work}/out", f"{work}/blind_ckpt", F.col("pulse"), F.lit(1)).awaitTermination()
+    assert sorted(r["i"] for r in scoring.read_scored(spark, f"{work}/out").collect()) == [10, 11, 12]
+    assert len(committed_versions(spark, f"{work}/out", "batch_id")) <= 2  # the lines, and an empty batch for the state
