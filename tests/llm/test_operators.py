@@ -242,6 +242,22 @@ def test_short_and_unspaced_lines_repeat(spark):
     assert repeats_of(spark, ["Home", "关于我们的公司和产品", "", "* * *", "home", "关于我们的公司和产品", "", "* * *", "----", " "]) == [4, 5, 7]
 
 
+def test_keys_of_lines_are_made_without_a_shuffle(spark, documents, capsys):
+    keys = fuzzy_lines.line_keys(documents.select("text"))
+    keys.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    blocks = keys.groupBy("key").agg(F.count("*").alias("n"), F.countDistinct("block").alias("blocks")).collect()
+    assert blocks and all(fuzzy_lines.KEYS <= r["blocks"] <= fuzzy_lines.KEYS + 4 for r in blocks)
+
+
+def test_normalised_lines():
+    text = "  Über, 12 km!\n\n- -\t= \n«Ήλιος»  ΟΔΟΣ\r\n \nx"
+    lines = fuzzy_lines._Lines.of(text.encode())
+    assert lines.texts() == ["über 12 km", "", "- -\t=", "ήλιος οδος", "", "x"]
+    unspaced = fuzzy_lines._Lines.of("ab关于我 c\n们".encode())
+    assert ["".join(map(chr, unspaced.chars[a:b])) for a, b in zip(*unspaced.words())] == ["ab关于", "于我", "我", "c", "们"]
+
+
 def test_lines_with_other_figures_stay(spark):
     assert repeats_of(spark, ["Revenue in 2019 was 1,204 units", "Revenue in 2020 was 3,977 units", "revenue in 2019 was 1,204 units."]) == [2]
 
@@ -255,6 +271,13 @@ def distance(a, b):
     return row[-1]
 
 
+def test_edits_of_long_lines():
+    a = prose(3, 12)
+    for b in (a, a[5:], a[:40] + "xyz" + a[42:], prose(4, 12), a[::-1], "b"):
+        edits = distance(a, b)
+        assert [fuzzy_lines.within_edits(a, b, most) for most in (edits - 1, edits, edits + 9)] == [False, True, True]
+
+
 def test_near_lines_are_found(spark):
     """Lines of 2 to 40 words, each followed by a copy with one to four changed words."""
     lines, near = [], []
