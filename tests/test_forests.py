@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sevkit.operators import forest_scoring, local_tree, paged_trees, runlog
+from sevkit.operators import forest_scoring, local_tree, paged_trees, runlog, sampling
 from sevkit.operators import nodes as N
 from sevkit.operators.grower import TreeConfig, grow
 from sevkit.operators.pruning import prune_by_levels
@@ -41,6 +41,25 @@ def test_routing_shuffles_no_rows(spark, monkeypatch):
     assert len(routed) > 3 and all("Exchange" not in plan and "Join" not in plan for plan in routed[1:])
 
 
+def test_draws_of_a_forest_are_shuffled_once(spark):
+    rows = spark.createDataFrame([(3 * i, float(i)) for i in range(50)], "id long, severity double").coalesce(1)
+    drawn = sampling.bootstrap_rows(rows, 4, 9, first_tree=10)
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(tree_id" not in plan and plan.count("hashpartitioning(pos") <= 2  # the draws, and the rows they meet
+    want = {(r["id"], r["tree_id"] + 10): r["weight"] for r in sampling.bootstrap_weights(rows, 4, 9).collect()}
+    assert {(r["id"], t["key"]): t["w"] for r in drawn.collect() for t in r["trees"]} == want
+    assert sum(want.values()) == 4 * 50 and sampling.bootstrap_rows(rows.limit(0), 4, 9).count() == 0
+
+
+def test_leaves_of_held_out_rows_alone(spark):
+    rows = spark.createDataFrame([(0, i, float(i % 7), float(i), 0.0, float(i % 5), int(i % 3 > 0)) for i in range(90)], ROWS)
+    config = TreeConfig(max_depth=None)
+    every, held = grow(rows, config), grow(rows, config, training_leaves=False)
+    of = lambda leaves: sorted((r["id"], r["node_id"]) for r in leaves.collect())
+    assert of(held.leaves) == of(every.leaves.where("w = 0")) and len(of(held.leaves)) == 30
+    assert held.nodes.count() == every.nodes.count()
+
+
 @pytest.mark.parametrize("task", ["regression", "classification"])
 def test_stored_forest_scores_like_the_grown_one(spark, sf001, monkeypatch, task):
     monkeypatch.setattr(forest_scoring, "BLOCK_NODES", 400)  # several blocks of trees
