@@ -19,17 +19,25 @@ from sevkit.session import ship_package
 #: Background rows that are sent to every task; more would only refine their mean.
 MAX_BACKGROUND = 1_000
 
+#: Numbers that the model gets at once: a quarter of a megabyte, which stays in a core's cache.
+CALL_CELLS = 1 << 15
+
 
 def sampled_shap(predict: Callable[[np.ndarray], np.ndarray], x: np.ndarray, background: np.ndarray, orders: int = 1, seed: int = 42) -> np.ndarray:
     """Shapley values (rows, features) of ``predict``, which takes rows of features, with ``orders`` drawn for each background row."""
     n, d = background.shape
     rng, out = np.random.default_rng(seed), np.zeros(x.shape)
+    said, few = np.empty((n, d + 1)), max(1, CALL_CELLS // (d * (d + 1)))
+    base = np.ascontiguousarray(background.T)[:, :, None]
     for _ in range(orders):
         turn = np.argsort(rng.random((n, d)), axis=1)  # when each feature is switched
         for place in (turn, d - 1 - turn):
-            switched = place[:, None, :] < np.arange(d + 1)[None, :, None]
+            switched = np.ascontiguousarray(place.T)[:, :, None] < np.arange(d + 1)  # features first, so that long runs are copied
             for i, row in enumerate(x):
-                said = predict(np.where(switched, row, background[:, None, :]).reshape(-1, d)).reshape(n, d + 1)
+                for start in range(0, n, few):
+                    at = slice(start, start + few)
+                    mixed = np.where(switched[:, at], row[:, None, None], base[:, at])
+                    said[at] = predict(mixed.reshape(d, -1).T).reshape(-1, d + 1)
                 out[i] += np.take_along_axis(np.diff(said, axis=1), place, axis=1).mean(axis=0)
     return out / (2 * orders)
 

@@ -12,6 +12,9 @@ from sevkit.sources.tables import read_table
 
 WIDTH, BACKGROUND_ROWS = 64, 100
 
+#: Rows that a task explains, about; each costs some thousand evaluations of the model.
+TASK_ROWS = 2_000
+
 
 def paired_relu(x: np.ndarray) -> np.ndarray:
     """A fixed model on an even number of features: the positive parts of each first plus twice its second neighbour."""
@@ -23,6 +26,5 @@ def shap_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     whole = read_table(spark, data_dir, "embeddings").where((F.size("embedding") == WIDTH) & finite)
     background = sampling.hash_sample(whole, BACKGROUND_ROWS, 42, "sample", id_col="vec_id")
-    # Each row costs some thousand evaluations, so that a table of few files is spread over all cores.
-    tasks = max(whole.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    tasks = max(whole.count() // TASK_ROWS, spark.sparkContext.defaultParallelism)
     return explain_rows(whole.repartition(tasks, "vec_id"), background, paired_relu, id_col="vec_id", features_col="embedding")

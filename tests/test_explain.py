@@ -48,3 +48,10 @@ def test_wide_table(spark, sf001):
 def test_no_background_no_values(spark):
     rows = spark.createDataFrame([(1, [1.0, 2.0])], "id long, features array<double>")
     assert explain.explain_rows(rows, rows.limit(0), explain_queries.paired_relu).count() == 0
+
+
+def test_tasks_explain_few_rows_each(spark, sf001, monkeypatch):
+    monkeypatch.setattr(explain_queries, "TASK_ROWS", 1)
+    rows = read_table(spark, sf001, "embeddings").where(F.size("embedding") == 64).count()
+    assert rows > spark.sparkContext.defaultParallelism
+    assert explain_queries.shap_wide_table(spark, sf001).rdd.getNumPartitions() == rows
